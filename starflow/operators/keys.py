@@ -17,6 +17,9 @@ numbers of one file:
 
 Only step 3 moves the line rows, with one shuffle on (file, block); the block
 offsets join on the same keys, so that join adds no shuffle of the lines.
+
+Rows read straight from landed files (which carry no line number) are ordered
+by file path, split start and read position within the split instead.
 """
 
 from __future__ import annotations
@@ -27,6 +30,42 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1 << 16
 
 
+def assign_ordered_keys(rows: DataFrame, key: str, start: int, group_cols: list[str],
+                        order_col: str) -> DataFrame:
+    """Add ``key``: consecutive integers from ``start`` in (``group_cols``, ``order_col``) order.
+
+    Groups are ordered by ``group_cols`` and rows within a group by
+    ``order_col``; the order must be total.  Each group must be bounded in size
+    (a block of line numbers, a file split), since one group is numbered by one
+    task.  Group offsets are prefix sums over a per-group count table, which
+    holds one small row per group.
+    """
+    file_col, inner_cols = group_cols[0], group_cols[1:]
+    counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    file_counts = counts.groupBy(file_col).agg(F.sum("_rows").alias("_file_rows"))
+    before_file = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    file_offsets = file_counts.select(
+        file_col, F.coalesce(F.sum("_file_rows").over(before_file), F.lit(0)).alias("_file_offset"))
+    if inner_cols:
+        before_group = (Window.partitionBy(file_col).orderBy(*inner_cols)
+                        .rowsBetween(Window.unboundedPreceding, -1))
+        inner = F.coalesce(F.sum("_rows").over(before_group), F.lit(0))
+    else:
+        inner = F.lit(0)
+    group_offsets = (
+        counts.withColumn("_group_offset", inner)
+        .join(file_offsets, file_col)
+        .select(*group_cols, (F.col("_file_offset") + F.col("_group_offset")).alias("_offset"))
+    )
+    in_group = Window.partitionBy(*group_cols).orderBy(order_col)
+    numbered = rows.withColumn("_pos", F.row_number().over(in_group))
+    return (
+        numbered.join(group_offsets, group_cols)
+        .select(*rows.columns,
+                (F.lit(start - 1) + F.col("_offset") + F.col("_pos")).cast("long").alias(key))
+    )
+
+
 def assign_line_keys(lines: DataFrame, key: str, start: int = 30,
                      file_col: str = "src_file", line_col: str = "line_no",
                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -36,30 +75,33 @@ def assign_line_keys(lines: DataFrame, key: str, start: int = 30,
     integer.  Rows are never removed, so repeated content gets separate keys.
     """
     block = F.floor(F.col(line_col) / F.lit(block_size)).cast("long")
-    with_block = lines.withColumn("_block", block)
+    keyed = assign_ordered_keys(lines.withColumn("_block", block), key, start,
+                                [file_col, "_block"], line_col)
+    return keyed.drop("_block")
 
-    block_counts = with_block.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    file_counts = block_counts.groupBy(file_col).agg(F.sum("_rows").alias("_file_rows"))
-    before_file = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    file_offsets = file_counts.select(
-        file_col, F.coalesce(F.sum("_file_rows").over(before_file), F.lit(0)).alias("_file_offset"))
-    before_block = (Window.partitionBy(file_col).orderBy("_block")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    block_offsets = (
-        block_counts
-        .withColumn("_block_offset", F.coalesce(F.sum("_rows").over(before_block), F.lit(0)))
-        .join(file_offsets, file_col)
-        .select(file_col, "_block", (F.col("_file_offset") + F.col("_block_offset")).alias("_offset"))
-    )
 
-    in_block = Window.partitionBy(file_col, "_block").orderBy(line_col)
-    numbered = with_block.withColumn("_pos", F.row_number().over(in_block))
-    columns = [c for c in lines.columns]
-    return (
-        numbered.join(block_offsets, [file_col, "_block"])
-        .select(*columns,
-                (F.lit(start - 1) + F.col("_offset") + F.col("_pos")).cast("long").alias(key))
-    )
+def with_file_position(scan: DataFrame) -> DataFrame:
+    """Add the file, split and read position of each row of a file scan.
+
+    Must be applied straight to the reader's DataFrame.  Within one split rows
+    are read in file order, so (file, split start, read position) is the
+    rows' order in their files.
+    """
+    return scan.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_split"),
+                       F.monotonically_increasing_id().alias("_read_pos"))
+
+
+def assign_file_order_keys(scan: DataFrame, key: str, start: int = 30) -> DataFrame:
+    """Number the rows of a file scan from ``start`` in file-path, then in-file order.
+
+    Each split is numbered by one task and splits are bounded in size
+    (``spark.sql.files.maxPartitionBytes``), so a very large file is still
+    numbered by many tasks.
+    """
+    positioned = with_file_position(scan)
+    keyed = assign_ordered_keys(positioned, key, start, ["_file", "_split"], "_read_pos")
+    return keyed.drop("_file", "_split", "_read_pos")
 
 
 def next_key(existing: DataFrame, key: str, start: int = 30) -> int:

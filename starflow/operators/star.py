@@ -47,7 +47,7 @@ class Dimension:
 
 
 def _dimension_side(dim: Dimension) -> tuple[DataFrame, str]:
-    key_alias = f"_{dim.name}_key"
+    key_alias = f"_dim_{dim.name}_key"
     cols = [F.col(dim.key).alias(key_alias)] + [F.col(src).alias(out) for out, src in dim.columns.items()]
     side = dim.df.select(*cols)
     if dim.broadcast:
@@ -88,13 +88,13 @@ def first_failing(fact: DataFrame, dimensions: list[Dimension], reason_col: str
     flags = []
     for dim in dimensions:
         flag = f"_{dim.name}_found"
-        side = (dim.df.select(F.col(dim.key).alias(f"_{dim.name}_key"))
-                .dropDuplicates([f"_{dim.name}_key"])
+        side = (dim.df.select(F.col(dim.key).alias(f"_dim_{dim.name}_key"))
+                .dropDuplicates([f"_dim_{dim.name}_key"])
                 .withColumn(flag, F.lit(True)))
         if dim.broadcast:
             side = F.broadcast(side)
-        out = out.join(side, dim.fact_key_column() == F.col(f"_{dim.name}_key"), "left") \
-                 .drop(f"_{dim.name}_key")
+        out = out.join(side, dim.fact_key_column() == F.col(f"_dim_{dim.name}_key"), "left") \
+                 .drop(f"_dim_{dim.name}_key")
         flags.append((dim.name, flag))
     reason = F.lit(None).cast("string")
     for name, flag in reversed(flags):
