@@ -19,52 +19,8 @@ from ..operators.constraints import check_constraints
 from ..operators.keys import assign_line_keys
 from ..operators.star import Dimension, enrich, first_failing
 from ..plans import facts
-from ..tables import AREA_COLUMNS, AREA_TYPES, FEED_COLUMNS, FIRST_INCIDENT, read_table
-
-# --------------------------------------------------------------------------- #
-# SQL fragments shared by the reference statements (DuckDB dialect)
-# --------------------------------------------------------------------------- #
-
-_KEYED = """
-  SELECT *, 29 + row_number() OVER (ORDER BY src_file, line_no) AS n FROM {table}
-"""
-
-
-def _sql_typed(col: str, sql_type: str) -> str:
-    pattern = "[+-]?[0-9]+" if sql_type == "INTEGER" else r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
-    return (f"CASE WHEN regexp_full_match(trim({col}), '{pattern}') "
-            f"THEN TRY_CAST(trim({col}) AS {sql_type}) END")
-
-
-def _sql_int(col: str, sql_type: str = "BIGINT") -> str:
-    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') "
-            f"THEN TRY_CAST(trim({col}) AS {sql_type}) END")
-
-
-_SQL_AREA_TYPED = ",\n  ".join(
-    f"{_sql_typed(c, 'INTEGER' if t == 'int' else 'DOUBLE')} AS {c}" for c, t in AREA_TYPES.items())
-
-_SQL_MONTH = ("CASE lower(trim(month)) WHEN 'january' THEN 1 WHEN 'february' THEN 2 "
-              "WHEN 'march' THEN 3 WHEN 'april' THEN 4 WHEN 'may' THEN 5 WHEN 'june' THEN 6 "
-              "WHEN 'july' THEN 7 WHEN 'august' THEN 8 WHEN 'september' THEN 9 "
-              "WHEN 'october' THEN 10 WHEN 'november' THEN 11 WHEN 'december' THEN 12 END")
-
-_SQL_DATE = (f"TRY_CAST(printf('%04d-%02d-%02d', {_sql_int('year', 'INTEGER')}, {_SQL_MONTH}, "
-             f"{_sql_int('day', 'INTEGER')}) AS DATE)")
-
-_SQL_WIDE_FACT = f"""
-WITH c AS ({_KEYED.format(table='cause_lines')}),
-a AS (SELECT n, {_SQL_AREA_TYPED} FROM ({_KEYED.format(table='area_lines')})),
-d AS ({_KEYED.format(table='date_lines')})
-SELECT v.victim_id AS incident_ID, v.name, v.age, v.race, l.city, l.state,
-       c.law_enforcement_agency, c.cause, c.armed,
-       a.share_white, a.share_black, a.share_hispanic, a.poverty_rate,
-       a.unemployment_rate, a.college_degree_rate,
-       d.month AS Month, {_sql_int('d.year', 'INTEGER')} AS Year, {_sql_int('d.day', 'INTEGER')} AS Day
-FROM victim v JOIN location l ON v.victim_id = l.location_id
-JOIN c ON c.n = v.victim_id JOIN a ON a.n = v.victim_id JOIN d ON d.n = v.victim_id
-"""
-
+from ..tables import AREA_COLUMNS, FEED_COLUMNS, FIRST_INCIDENT, read_table
+from .sql_parts import AREA_TYPED_SQL, DATE_SQL, KEYED_SQL, WIDE_FACT_SQL, integer_sql
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -102,8 +58,8 @@ def join_incident_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JOIN_INCIDENT_POPULATION_SQL = f"""
-WITH c AS ({_KEYED.format(table='cause_lines')}),
-a AS (SELECT n, {_SQL_AREA_TYPED} FROM ({_KEYED.format(table='area_lines')}))
+WITH c AS ({KEYED_SQL.format(table='cause_lines')}),
+a AS (SELECT n, {AREA_TYPED_SQL} FROM ({KEYED_SQL.format(table='area_lines')}))
 SELECT c.n AS incident_ID, c.law_enforcement_agency, c.cause, c.armed,
        a.share_white, a.share_black, a.share_hispanic, a.poverty_rate,
        a.unemployment_rate, a.college_degree_rate
@@ -119,8 +75,8 @@ def join_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JOIN_SUMMARIES_SQL = f"""
-WITH c AS ({_KEYED.format(table='cause_lines')}),
-a AS (SELECT n, {_SQL_AREA_TYPED} FROM ({_KEYED.format(table='area_lines')}))
+WITH c AS ({KEYED_SQL.format(table='cause_lines')}),
+a AS (SELECT n, {AREA_TYPED_SQL} FROM ({KEYED_SQL.format(table='area_lines')}))
 SELECT v.victim_id AS incident_ID, v.name, v.age, v.race, l.city, l.state,
        c.law_enforcement_agency, c.cause, c.armed,
        a.share_white, a.share_black, a.share_hispanic, a.poverty_rate,
@@ -136,7 +92,7 @@ def wide_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    ("victim", "location", "cause_lines", "area_lines", "date_lines")])
 
 
-WIDE_FACT_TABLE_SQL = _SQL_WIDE_FACT
+WIDE_FACT_TABLE_SQL = WIDE_FACT_SQL
 
 
 # --------------------------------------------------------------------------- #
@@ -155,7 +111,7 @@ def join_cast_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 JOIN_CAST_KEY_SQL = f"""
 SELECT f.Incident_ID, f.victim_ID AS victim_text, v.victim_id AS victim_key, v.name AS VictimName
-FROM incident_feed f JOIN victim v ON {_sql_int('f.victim_ID')} = v.victim_id
+FROM incident_feed f JOIN victim v ON {integer_sql('f.victim_ID')} = v.victim_id
 """
 
 
@@ -174,10 +130,10 @@ def unmatched_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 UNMATCHED_FACT_KEYS_SQL = f"""
 SELECT f.Incident_ID, f.victim_ID, f.landed_file,
        CASE WHEN f.victim_ID IS NULL THEN 'null'
-            WHEN {_sql_int('f.victim_ID')} IS NULL THEN 'not_integer'
+            WHEN {integer_sql('f.victim_ID')} IS NULL THEN 'not_integer'
             ELSE 'no_victim' END AS reason
 FROM incident_feed f
-WHERE NOT EXISTS (SELECT 1 FROM victim v WHERE v.victim_id = {_sql_int('f.victim_ID')})
+WHERE NOT EXISTS (SELECT 1 FROM victim v WHERE v.victim_id = {integer_sql('f.victim_ID')})
 """
 
 
@@ -188,7 +144,7 @@ def cast_bigint_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CAST_BIGINT_SQL = f"""
-SELECT victim_ID, {_sql_int('victim_ID')} AS victim_key FROM (SELECT DISTINCT victim_ID FROM incident_feed)
+SELECT victim_ID, {integer_sql('victim_ID')} AS victim_key FROM (SELECT DISTINCT victim_ID FROM incident_feed)
 """
 
 
@@ -342,7 +298,7 @@ def report_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPORT_DELAY_BY_MONTH_SQL = f"""
-WITH d AS (SELECT n, {_SQL_DATE} AS incident_date FROM ({_KEYED.format(table='date_lines')}))
+WITH d AS (SELECT n, {DATE_SQL} AS incident_date FROM ({KEYED_SQL.format(table='date_lines')}))
 SELECT CAST(month(d.incident_date) AS INTEGER) AS month, count(*) AS reports,
        count(*) FILTER (WHERE epoch_us(f.landed_at)
          >= (date_diff('day', DATE '1970-01-01', d.incident_date) + 30) * 86400000000) AS late_reports
@@ -376,7 +332,7 @@ def typed_null_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TYPED_NULL_MARKERS_SQL = f"""
 SELECT src_file, line_no,
-  {_SQL_AREA_TYPED}
+  {AREA_TYPED_SQL}
 FROM area_lines
 """
 
@@ -389,7 +345,7 @@ def date_from_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DATE_FROM_PARTS_SQL = f"""
-SELECT src_file, line_no, {_SQL_DATE} AS incident_date FROM date_lines
+SELECT src_file, line_no, {DATE_SQL} AS incident_date FROM date_lines
 """
 
 
@@ -485,8 +441,8 @@ def incidents_by_month_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 INCIDENTS_BY_MONTH_CAUSE_SQL = f"""
-WITH w AS ({_SQL_WIDE_FACT}),
-d AS (SELECT n, {_SQL_DATE} AS incident_date FROM ({_KEYED.format(table='date_lines')}))
+WITH w AS ({WIDE_FACT_SQL}),
+d AS (SELECT n, {DATE_SQL} AS incident_date FROM ({KEYED_SQL.format(table='date_lines')}))
 SELECT CAST(month(d.incident_date) AS INTEGER) AS month, lower(trim(w.cause)) AS cause,
        count(*) AS incidents
 FROM w JOIN d ON d.n = w.incident_ID GROUP BY 1, 2
@@ -498,16 +454,19 @@ def area_profile_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = wide_fact_table(spark, tables_dir)
     return (rows.groupBy(normalised_text("cause").alias("cause"))
             .agg(F.count(F.lit(1)).alias("incidents"),
-                 F.avg("poverty_rate").alias("avg_poverty_rate"),
-                 F.avg("unemployment_rate").alias("avg_unemployment_rate"),
-                 F.avg("college_degree_rate").alias("avg_college_degree_rate")))
+                 reports.exact_mean("poverty_rate").alias("avg_poverty_rate"),
+                 reports.exact_mean("unemployment_rate").alias("avg_unemployment_rate"),
+                 reports.exact_mean("college_degree_rate").alias("avg_college_degree_rate")))
 
 
 AREA_PROFILE_BY_CAUSE_SQL = f"""
-WITH w AS ({_SQL_WIDE_FACT})
+WITH w AS ({WIDE_FACT_SQL})
 SELECT lower(trim(cause)) AS cause, count(*) AS incidents,
-       avg(poverty_rate) AS avg_poverty_rate, avg(unemployment_rate) AS avg_unemployment_rate,
-       avg(college_degree_rate) AS avg_college_degree_rate
+       CAST(sum(CAST(poverty_rate AS DECIMAL(38,10))) AS DOUBLE) / count(poverty_rate) AS avg_poverty_rate,
+       CAST(sum(CAST(unemployment_rate AS DECIMAL(38,10))) AS DOUBLE) / count(unemployment_rate)
+         AS avg_unemployment_rate,
+       CAST(sum(CAST(college_degree_rate AS DECIMAL(38,10))) AS DOUBLE) / count(college_degree_rate)
+         AS avg_college_degree_rate
 FROM w GROUP BY 1
 """
 

@@ -14,6 +14,8 @@ from ..plans import build, facts
 from ..plans.warehouse import Warehouse, fresh_warehouse, namespaces
 from ..session import new_work_root
 from ..tables import read_table
+from .batch import JOIN_PERSON_LOCATION_SQL, WIDE_FACT_TABLE_SQL
+from .sql_parts import DATE_SQL, KEYED_SQL, integer_sql
 
 DATABASE = "incidents"
 SCRATCH_DATABASE = "incidents_scratch"
@@ -100,3 +102,36 @@ def drop_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     scratch.drop()
     scratch.drop()
     return namespaces(spark)
+
+
+# --------------------------------------------------------------------------- #
+# What the stored results hold, stated over the input tables (DuckDB dialect)
+# --------------------------------------------------------------------------- #
+
+CREATE_TABLE_AS_SQL = JOIN_PERSON_LOCATION_SQL
+
+SNAPSHOT_IF_ABSENT_SQL = "SELECT * FROM victim"
+
+OVERWRITE_TABLE_SQL = f"""
+SELECT n AS incident_ID, law_enforcement_agency, cause, armed FROM ({KEYED_SQL.format(table='cause_lines')})
+"""
+
+DATE_DIMENSION_LOAD_SQL = f"""
+SELECT n AS date_ID, month AS Month, {integer_sql('day', 'INTEGER')} AS Day,
+       {integer_sql('year', 'INTEGER')} AS Year, {DATE_SQL} AS incident_date
+FROM ({KEYED_SQL.format(table='date_lines')})
+"""
+
+BUILD_WIDE_FACT_SQL = WIDE_FACT_TABLE_SQL
+
+DESCRIBE_TABLE_SQL = """
+SELECT CAST(position AS INTEGER) AS position, col_name, data_type FROM (VALUES
+  (1, 'incident_ID', 'bigint'), (2, 'name', 'string'), (3, 'age', 'string'), (4, 'race', 'string'),
+  (5, 'city', 'string'), (6, 'state', 'string'), (7, 'law_enforcement_agency', 'string'),
+  (8, 'cause', 'string'), (9, 'armed', 'string'), (10, 'share_white', 'double'),
+  (11, 'share_black', 'double'), (12, 'share_hispanic', 'double'), (13, 'poverty_rate', 'double'),
+  (14, 'unemployment_rate', 'double'), (15, 'college_degree_rate', 'double'), (16, 'Month', 'string'),
+  (17, 'Year', 'int'), (18, 'Day', 'int')) t(position, col_name, data_type)
+"""
+
+DROP_DATABASE_SQL = "SELECT 'incidents' AS database"

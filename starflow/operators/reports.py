@@ -12,6 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def exact_mean(column: str, scale: int = 10) -> Column:
+    """Mean of the non-null values, null when there are none.
+
+    Values are summed as decimals (exact for up to ``scale`` fraction digits),
+    and the sum is divided once.  A floating-point sum would depend on the order
+    of the rows, and so on how the input happens to be partitioned.
+    """
+    total = F.sum(F.col(column).cast(f"decimal(38,{scale})"))
+    n = F.count(F.col(column))
+    return F.when(n > 0, total.cast("double") / n)
+
+
 def count_by(df: DataFrame, keys: list[str], counted: str, alias: str) -> DataFrame:
     """One row per distinct ``keys`` (nulls group together) with ``count(counted)``."""
     return df.groupBy(*keys).agg(F.count(F.col(counted)).alias(alias))

@@ -48,38 +48,40 @@ GOLD_PERSON_KEYS = ["victim_ID", "VictimName", "VictimAge", "VictimRace"]
 REJECT_ORDER = ["victim", "location", "incident", "area"]
 
 
-def silver_dimensions(wh: Warehouse, broadcast_rows: int = 500_000) -> list[Dimension]:
-    """The four dimensions of silver, read as the tables stand now.
+def dimensions_of(victim: DataFrame, location: DataFrame, incident_facts: DataFrame,
+                  population_facts: DataFrame, broadcast_rows: int = 500_000) -> list[Dimension]:
+    """The four dimensions of silver over the given tables, in matching order.
 
     A dimension is broadcast only when it holds at most ``broadcast_rows`` rows;
-    larger ones are joined by key (they are stored bucketed on it).
+    larger ones are joined by key (stored tables are bucketed on it).
     """
-    def side(name: str, columns: list[str]) -> DataFrame:
-        return broadcast_if_bounded(wh.table(name).select(*columns), broadcast_rows)
+    def side(df: DataFrame, columns: list[str]) -> DataFrame:
+        return broadcast_if_bounded(df.select(*columns), broadcast_rows)
 
+    area_values = ["population_size", "share_white", "share_black", "share_hispanic", "poverty_rate",
+                   "unemployment_rate", "college_degree_rate", "median_personal_income"]
     return [
-        Dimension("victim", side("victim", ["victim_id", "name", "age", "race"]), "victim_id",
+        Dimension("victim", side(victim, ["victim_id", "name", "age", "race"]), "victim_id",
                   cast_bigint("_victim_text"),
                   {"victim_ID": "victim_id", "VictimName": "name", "VictimAge": "age", "VictimRace": "race"}),
-        Dimension("location", side("location", ["location_id", "street_address", "city", "state"]),
+        Dimension("location", side(location, ["location_id", "street_address", "city", "state"]),
                   "location_id", "_location_key",
                   {"location_ID": "location_id", "street_address": "street_address",
                    "city": "city", "state": "state"}),
-        Dimension("incident", side("incident_facts", ["incident_ID", "law_enforcement_agency",
-                                                      "armed", "cause"]),
+        Dimension("incident", side(incident_facts, ["incident_ID", "law_enforcement_agency", "armed", "cause"]),
                   "incident_ID", "_incident_key",
                   {"law_enforcement_agency": "law_enforcement_agency", "armed": "armed", "cause": "cause"}),
-        Dimension("area", side("population_facts", ["population_ID", "population_size", "share_white",
-                                                    "share_black", "share_hispanic", "poverty_rate",
-                                                    "unemployment_rate", "college_degree_rate",
-                                                    "median_personal_income"]),
-                  "population_ID", "_area_key",
-                  {c: c for c in ["population_size", "share_white", "share_black", "share_hispanic",
-                                  "poverty_rate", "unemployment_rate", "college_degree_rate",
-                                  "median_personal_income"]}),
+        Dimension("area", side(population_facts, ["population_ID", *area_values]),
+                  "population_ID", "_area_key", {c: c for c in area_values}),
     ]
 
 
+def silver_dimensions(wh: Warehouse, broadcast_rows: int = 500_000) -> list[Dimension]:
+    """The four dimensions of silver, read from the warehouse as they stand now."""
+    return dimensions_of(wh.table("victim"), wh.table("location"), wh.table("incident_facts"),
+                         wh.table("population_facts"), broadcast_rows)
+
+
 def _keys_of(records: DataFrame) -> DataFrame:
     """Record ids under the names the dimension joins use."""
     return records.select(

@@ -32,9 +32,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(f"{v:.12g}")
     if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), 9)
+        return float(f"{float(v):.12g}")
     return v
 
 
