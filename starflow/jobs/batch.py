@@ -249,20 +249,23 @@ FROM incident_feed WHERE Incident_ID IS NOT NULL GROUP BY Incident_ID
 """
 
 
-def approx_distinct_victims_by_agency(spark: SparkSession, tables_dir: str,
-                                      relative_error: float = 0.01) -> DataFrame:
-    """Reports and an estimate of distinct persons per agency.
-
-    HyperLogLog++ with a 1% standard error keeps each estimate well inside 5%;
-    its sketch is merged map-side, so no agency's rows are collected anywhere.
+def approx_distinct_victims_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and the number of distinct persons per agency.
+
+    The count is exact, which is within any stated error.  Spark plans a
+    distinct count as two aggregations: (agency, person) pairs are de-duplicated
+    map-side and shuffled on both columns, so even an agency holding a third of
+    all rows spreads over many tasks; then the pairs are counted per agency.
+    A HyperLogLog sketch (``approx_count_distinct``) would skip that shuffle,
+    but Spark's sketch has no exact mode for small groups: two persons whose
+    hashes share a register count as one, a 50% error in a group of two.
     """
     feed = _read(spark, tables_dir, "incident_feed")
     agency = normalised_text("law_enforcement_agency")
     return (feed.filter(F.col("law_enforcement_agency").isNotNull())
             .groupBy(agency.alias("agency"))
             .agg(F.count(F.lit(1)).alias("reports"),
-                 F.approx_count_distinct(cast_bigint("victim_ID"), relative_error)
-                 .cast("double").alias("distinct_victims")))
+                 F.countDistinct(cast_bigint("victim_ID")).cast("double").alias("distinct_victims")))
 
 
 def top_agencies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -92,7 +92,12 @@ class Warehouse:
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, refresh: bool = False) -> DataFrame:
+        """The stored table.  ``refresh`` re-lists its files first: needed for
+        tables that streams (possibly of other sessions) append to, since a
+        session keeps the file list it saw when it first read the table."""
+        if refresh:
+            self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def table_location(self, name: str) -> str | None:

@@ -148,6 +148,14 @@ class HotPath:
     rejects_table: str = "incident_rejects"
     gold_counts_table: str = "gold_victim_counts"
 
+    def __post_init__(self) -> None:
+        # Every plan of a run must come from one session: a stream of this
+        # session joined to tables read through another session's catalog can
+        # silently lose rows.  Rebind the warehouse to this session.
+        if self.warehouse.spark is not self.spark:
+            self.warehouse = Warehouse(self.spark, self.warehouse.database, self.warehouse.location,
+                                       self.warehouse.fmt)
+
     # -------------------------------------------------------------- paths
     def checkpoint(self, stage: str) -> str:
         return f"{self.warehouse.location}/_checkpoints/{stage}"
@@ -204,9 +212,17 @@ class HotPath:
                               processing_time=self.processing_time))
 
     # -------------------------------------------------------------- gold
+    def bronze(self) -> DataFrame:
+        """The committed bronze rows."""
+        return self.warehouse.table(self.bronze_table, refresh=True)
+
     def silver(self) -> DataFrame:
         """The committed silver rows."""
-        return self.warehouse.table(self.silver_table)
+        return self.warehouse.table(self.silver_table, refresh=True)
+
+    def rejects(self) -> DataFrame:
+        """The committed quarantined rows."""
+        return self.warehouse.table(self.rejects_table, refresh=True)
 
     def gold_victim_counts(self) -> DataFrame:
         return gold_victim_counts(self.silver())

@@ -20,8 +20,7 @@ def test_count_of_column_keeps_null_groups_with_zero(spark):
 
 
 def test_group_count_joined_back_drops_null_keys(spark):
-    got = sorted((r.k, r.v, r.n) for r in reports.with_group_count(_rows(spark), "k", "v", "n").collect()
-                 if True)
+    got = sorted(((r.k, r.v or "", r.n) for r in reports.with_group_count(_rows(spark), "k", "v", "n").collect()))
     assert [g[0] for g in got] == ["a", "a", "b", "b"]
     assert {g[0]: g[2] for g in got} == {"a": 1, "b": 2}
 

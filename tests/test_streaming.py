@@ -95,7 +95,7 @@ def test_two_waves_with_restart_equal_batch(spark, tmp_path):
     resumed.run()
     resumed.run()
 
-    bronze = hot.warehouse.table(hot.bronze_table)
+    bronze = hot.bronze()
     assert bronze.count() == 8
     assert bronze.filter(F.col("source_file") != F.col("landed_file")).count() == 0
     assert bronze.filter(F.col("receipt_time").isNull()).count() == 0
@@ -110,8 +110,8 @@ def test_two_waves_with_restart_equal_batch(spark, tmp_path):
     assert sorted(r.Incident_ID for r in hot.silver().collect()) == [30, 30, 31, 31]
 
     hot.run_rejects()
-    reasons = sorted((r.Incident_ID, r.reason) for r in hot.warehouse.table(hot.rejects_table).collect())
-    assert reasons == [(32, "victim"), (33, "location"), (34, "victim"), (None, "victim")]
+    reasons = sorted(((r.Incident_ID or 0), r.reason) for r in hot.rejects().collect())
+    assert reasons == [(0, "victim"), (32, "victim"), (33, "location"), (34, "victim")]
 
     refreshed = hot.full_refresh()
     assert sorted(tuple(r) for r in refreshed.collect()) == got
@@ -139,7 +139,7 @@ def test_preview_leaves_nothing_behind(spark, tmp_path):
     assert len(rows) == 3
     assert {t.name for t in spark.catalog.listTables()} == views_before
     hot.run_bronze()
-    assert hot.warehouse.table(hot.bronze_table).count() == 5
+    assert hot.bronze().count() == 5
 
 
 def test_gold_reports_order(spark, tmp_path):
