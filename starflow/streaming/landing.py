@@ -17,6 +17,19 @@ from ..session import local_path
 LANDED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def _bound_listing_parallelism(spark: SparkSession) -> None:
+    """Let each micro-batch list its new files with a few tasks, not one task per file.
+
+    A file stream hands every micro-batch its new files by name, and Spark
+    checks them with a parallel listing job of up to 10,000 tasks: one task per
+    file for a landing of small files.  Unless the session already chose a
+    value, cap that job at the cluster's default parallelism.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(max(8, spark.sparkContext.defaultParallelism)))
+
+
 def read_landing(spark: SparkSession, landing_dir: str, schema: StructType | str,
                  max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """A streaming DataFrame over the JSON array files below ``landing_dir``.
@@ -25,6 +38,7 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: StructType | str
     any age are taken, so a restarted stream also picks up files older than the
     newest one it has seen.
     """
+    _bound_listing_parallelism(spark)
     reader = (spark.readStream.schema(schema)
               .option("multiLine", True)
               .option("recursiveFileLookup", True)

@@ -45,21 +45,49 @@ def apply_hints(schema: StructType, hints: str | list[str] | None) -> StructType
     return StructType(fields)
 
 
-def infer_json_schema(spark: SparkSession, path: str, **options: str) -> StructType:
-    """The schema Spark infers for multi-line JSON files below ``path``.
-
-    An empty or missing folder gives an empty schema instead of an error.
+def infer_json_schema(spark: SparkSession, path: str, max_files: int = 1000, **options: str) -> StructType:
+    """The schema Spark infers for the JSON records in files below ``path``.
+
+    Inference looks at about ``max_files`` files (a stable schema is expected
+    across a landing; later differences are a matter for a full refresh).  The
+    files are read whole, in parallel, and each is split into its records
+    (elements of a JSON array, or JSON lines); Spark then infers the types
+    from those records across all tasks.  A multi-line JSON read infers with a
+    fixed handful of tasks, which becomes the slowest step of a landing with
+    thousands of small files.  An empty or missing folder gives an empty
+    schema instead of an error.
     """
-    reader = spark.read.option("multiLine", True).option("recursiveFileLookup", True)
-    for key, value in options.items():
-        reader = reader.option(key, value)
     try:
-        inferred = reader.json(path).schema
-    except Exception as exc:  # Spark raises when there is nothing to infer from
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc) \
-                or "Unable to infer schema" in str(exc):
+        files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return StructType([])
         raise
+
+    rows = files.rdd
+    per_task = max(1, -(-max_files // max(1, rows.getNumPartitions())))
+
+    def records(partition):
+        import itertools
+        import json
+        for row in itertools.islice(partition, per_task):
+            text = row[0] or ""
+            try:
+                parsed = json.loads(text)
+            except ValueError:
+                yield from (line for line in text.splitlines() if line.strip())
+                continue
+            items = parsed if isinstance(parsed, list) else [parsed]
+            yield from (json.dumps(item) for item in items if isinstance(item, dict))
+
+    # Each task takes its share of the sample, so no single task reads it all.
+    texts = rows.mapPartitions(records)
+    if texts.isEmpty():
+        return StructType([])
+    reader = spark.read
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    inferred = reader.json(texts).schema
     return StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
 
 
