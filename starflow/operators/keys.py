@@ -9,14 +9,18 @@ row number per file would put a file holding a third of all lines into one
 task.  Instead lines are cut into *blocks* of at most ``block_size`` line
 numbers of one file:
 
-1. count lines per (file, block) -- a small table, partially aggregated;
-2. prefix-sum those counts: per file over files (one small task over the file
-   list), and per block within its file;
-3. number lines within their block (a window over at most ``block_size`` rows)
-   and add the block's offset.
-
-Only step 3 moves the line rows, with one shuffle on (file, block); the block
-offsets join on the same keys, so that join adds no shuffle of the lines.
+1. count lines per (file, block), with the smallest and largest line number --
+   a small table, partially aggregated;
+2. prefix-sum those counts in one ordered pass over the block table (one row
+   per million lines, so it stays small);
+3. in a block without gaps in its line numbers (the usual case), a line's key
+   is its block's first key plus its distance from the block's first line:
+   arithmetic, done where the line is read;
+4. lines of blocks with gaps are numbered by a window over their block (at
+   most ``block_size`` rows) instead.
+
+The line rows themselves are shuffled only in step 4, and only those of
+blocks with gaps.
 
 Rows read straight from landed files (which carry no line number) are ordered
 by file path, split start and read position within the split instead.
@@ -27,43 +31,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1 << 16
+# Lines per block: large enough that the block table stays small (one row per
+# million lines, so adaptive execution can broadcast it), small enough that a
+# block with gaps is still a modest window task.
+DEFAULT_BLOCK_SIZE = 1 << 20
 
 
 def assign_ordered_keys(rows: DataFrame, key: str, start: int, group_cols: list[str],
                         order_col: str) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` in (``group_cols``, ``order_col``) order.
 
-    Groups are ordered by ``group_cols`` and rows within a group by
+    Groups are ordered by ``group_cols`` and rows within a group by the integer
     ``order_col``; the order must be total.  Each group must be bounded in size
-    (a block of line numbers, a file split), since one group is numbered by one
-    task.  Group offsets are prefix sums over a per-group count table, which
-    holds one small row per group.
+    (a block of line numbers, a file split).
+
+    A per-group table (count, smallest and largest order value) is the only
+    thing aggregated; its prefix sums, one ordered pass over that small table
+    (one row per group), give each group's first key.  In a group
+    whose order values have no gaps, a row's key is then plain arithmetic, so
+    those rows are keyed where they are read, after a join with the small
+    group table (broadcast by adaptive execution when it is small).  Only rows
+    of groups with gaps are numbered by a window, one task per group; when
+    there are none, adaptive execution drops that branch before it reads
+    anything.
     """
-    file_col, inner_cols = group_cols[0], group_cols[1:]
-    counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    file_counts = counts.groupBy(file_col).agg(F.sum("_rows").alias("_file_rows"))
-    before_file = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    file_offsets = file_counts.select(
-        file_col, F.coalesce(F.sum("_file_rows").over(before_file), F.lit(0)).alias("_file_offset"))
-    if inner_cols:
-        before_group = (Window.partitionBy(file_col).orderBy(*inner_cols)
-                        .rowsBetween(Window.unboundedPreceding, -1))
-        inner = F.coalesce(F.sum("_rows").over(before_group), F.lit(0))
-    else:
-        inner = F.lit(0)
-    group_offsets = (
-        counts.withColumn("_group_offset", inner)
-        .join(file_offsets, file_col)
-        .select(*group_cols, (F.col("_file_offset") + F.col("_group_offset")).alias("_offset"))
-    )
+    stats = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"),
+                                          F.min(order_col).alias("_first"),
+                                          F.max(order_col).alias("_last"))
+    # One row per group: a single ordered pass over this small table.
+    before = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
+    groups = stats.select(
+        *group_cols, "_first",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        ((F.col("_last") - F.col("_first") + 1) == F.col("_rows")).alias("_dense"))
+    base = F.lit(start - 1) + F.col("_offset")
+
+    dense_groups = groups.filter(F.col("_dense")).drop("_dense")
+    dense = rows.join(dense_groups, group_cols).select(
+        *rows.columns, (base + F.col(order_col) - F.col("_first") + 1).cast("long").alias(key))
+
+    gapped_groups = groups.filter(~F.col("_dense")).select(*group_cols, "_offset")
     in_group = Window.partitionBy(*group_cols).orderBy(order_col)
-    numbered = rows.withColumn("_pos", F.row_number().over(in_group))
-    return (
-        numbered.join(group_offsets, group_cols)
-        .select(*rows.columns,
-                (F.lit(start - 1) + F.col("_offset") + F.col("_pos")).cast("long").alias(key))
-    )
+    gapped = (rows.join(gapped_groups, group_cols)
+              .withColumn("_pos", F.row_number().over(in_group))
+              .select(*rows.columns, (base + F.col("_pos")).cast("long").alias(key)))
+    return dense.unionByName(gapped)
 
 
 def assign_line_keys(lines: DataFrame, key: str, start: int = 30,

@@ -39,6 +39,16 @@ def test_keys_do_not_depend_on_splits_or_block_size(spark):
             assert {(r.src_file, r.line_no): r.k for r in keyed.collect()} == expected
 
 
+def test_dense_and_gapped_blocks_mix(spark):
+    # File a has lines 2..41 without gaps; file b has a gap; file c has one line.
+    rows = [("a", n, "x") for n in range(2, 42)] + [("b", n, "y") for n in (2, 3, 4, 9, 10)] + [("c", 7, "z")]
+    df = spark.createDataFrame(rows, "src_file string, line_no int, text string")
+    expected = _brute(rows)
+    for block in (4, 16, 1 << 16):
+        keyed = assign_line_keys(df.repartition(3), "k", 30, block_size=block)
+        assert {(r.src_file, r.line_no): r.k for r in keyed.collect()} == expected
+
+
 def test_keys_are_dense_and_nothing_is_removed(spark):
     rows, df = _lines(spark)
     keys = sorted(r.k for r in assign_line_keys(df, "k", 30, block_size=2).collect())
