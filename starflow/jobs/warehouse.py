@@ -92,6 +92,40 @@ def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, DATABASE, "").describe(build.WIDE_FACT_TABLE)
 
 
+def create_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the warehouse namespace with a comment, location and a contains-PII property.
+
+    Creating it again changes nothing.  Returns the namespace's name, comment
+    and properties as reported by the catalog (the location and owner depend on
+    where and by whom it runs, so they are left out), with the number of person
+    rows copied into it to show it takes tables.
+    """
+    wh = open_warehouse(spark, purpose="create-database")
+    wh.create(comment="ignored: the namespace exists", properties={"purpose": "ignored"})
+    wh.overwrite("victim", _read(spark, tables_dir, "victim"))
+    info = {k: v for k, v in wh.properties().items()}
+    rows = [("Namespace Name", info.get("Namespace Name")), ("Comment", info.get("Comment")),
+            ("Properties", info.get("Properties"))]
+    described = spark.createDataFrame(rows, "info_name STRING, info_value STRING")
+    copied = wh.table("victim").agg(F.count(F.lit(1)).cast("string").alias("info_value")) \
+        .select(F.lit("victim rows").alias("info_name"), "info_value")
+    return described.unionByName(copied)
+
+
+def declare_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the person table with typed, nullable columns, then insert the person rows.
+
+    The declared key is BIGINT; text columns are STRING so that values over 50
+    characters are kept (``check_constraints`` reports them).  Columns are
+    matched by name on insert.
+    """
+    wh = open_warehouse(spark, purpose="declare")
+    key, ddl = build.BASE_TABLES["victim"]
+    wh.declare("victim", ddl, comment="Person dimension")
+    wh.insert("victim", _read(spark, tables_dir, "victim").withColumnRenamed("victim_id", key))
+    return wh.table("victim")
+
+
 def drop_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create two namespaces holding a person table, drop one twice, list what is left."""
     victim = _read(spark, tables_dir, "victim")
@@ -135,3 +169,12 @@ SELECT CAST(position AS INTEGER) AS position, col_name, data_type FROM (VALUES
 """
 
 DROP_DATABASE_SQL = "SELECT 'incidents' AS database"
+
+CREATE_DATABASE_SQL = """
+SELECT * FROM (VALUES ('Namespace Name', 'incidents'),
+  ('Comment', 'Incident warehouse: persons, places, incident facts and area statistics'),
+  ('Properties', '((contains_pii,true), (purpose,incident analytics))')) t(info_name, info_value)
+UNION ALL SELECT 'victim rows', CAST(count(*) AS VARCHAR) FROM victim
+"""
+
+DECLARE_TABLE_SQL = "SELECT victim_id AS victim_ID, name, age, gender, race FROM victim"

@@ -35,3 +35,30 @@ def test_stored_wide_fact_joins_buckets_without_shuffle(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_silver_joins_shuffle_only_the_records(spark, sf001):
+    from starflow.plans import cold_path
+    from starflow.plans.warehouse import fresh_warehouse
+    from starflow.session import new_work_root
+    from starflow.streaming import pipeline
+    from starflow.tables import read_table
+
+    wh = fresh_warehouse(spark, "plan_test", new_work_root(spark, "plan-test") + "/wh")
+    cold_path.load_dimensions_from_lines(
+        wh, *[read_table(spark, sf001, t) for t in ("victim", "location", "cause_lines", "area_lines")],
+        buckets=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        silver = pipeline.enrich_records(read_table(spark, sf001, "incident_feed"),
+                                         pipeline.silver_dimensions(wh, broadcast_rows=0))
+        plan = _plan(silver)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # one shuffle of the records per dimension; the bucketed dimensions are not moved
+    assert plan.count("SortMergeJoin") == 4
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("Bucketed: true") == 4
+
