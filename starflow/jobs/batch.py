@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import (cast_bigint, date_from_parts, integer_text,
-                                  is_number_text, month_number, normalised_text, typed)
+from ..functions.cleaning import cast_bigint, date_from_parts, is_number_text, normalised_text
 from ..operators import reports
 from ..operators.constraints import check_constraints
 from ..operators.keys import assign_line_keys
 from ..operators.star import Dimension, enrich, first_failing
 from ..plans import facts
-from ..tables import AREA_COLUMNS, FEED_COLUMNS, FIRST_INCIDENT, read_table
+from ..tables import AREA_COLUMNS, FIRST_INCIDENT, read_table
 from .sql_parts import AREA_TYPED_SQL, DATE_SQL, KEYED_SQL, WIDE_FACT_SQL, integer_sql
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -506,6 +505,3 @@ def preview_limit(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
     """Any five person rows, in no particular order."""
     return reports.preview(_read(spark, tables_dir, "victim"), n)
 
-
-def feed_columns() -> list[str]:
-    return list(FEED_COLUMNS)

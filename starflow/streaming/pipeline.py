@@ -133,7 +133,9 @@ class HotPath:
     ``landing_root`` is the folder landed paths are relative to; records are
     read from ``landing_dir`` (a folder below it).  ``processing_time`` keeps
     the stages running on that trigger; by default each run takes what is
-    available and stops.
+    available and stops.  ``max_files_per_trigger`` bounds each micro-batch
+    (landed files for bronze, bronze files for silver), so a large backlog is
+    taken in several commits rather than one unbounded batch.
     """
 
     spark: SparkSession
@@ -141,7 +143,7 @@ class HotPath:
     landing_dir: str
     landing_root: str | None = None
     hints: str | list[str] | None = FEED_HINTS
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 10_000
     processing_time: str | None = None
     bronze_table: str = "incident_bronze"
     silver_table: str = "incident_silver"
@@ -192,7 +194,10 @@ class HotPath:
     # -------------------------------------------------------------- silver
     def bronze_changes(self) -> DataFrame:
         """Bronze's appended rows as a stream."""
-        return self.spark.readStream.table(self.warehouse.qualified(self.bronze_table))
+        reader = self.spark.readStream
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        return reader.table(self.warehouse.qualified(self.bronze_table))
 
     def silver_stream(self) -> DataFrame:
         return enrich_records(self.bronze_changes(), silver_dimensions(self.warehouse))

@@ -48,9 +48,11 @@ def apply_hints(schema: StructType, hints: str | list[str] | None) -> StructType
 def infer_json_schema(spark: SparkSession, path: str, max_files: int = 1000, **options: str) -> StructType:
     """The schema Spark infers for the JSON records in files below ``path``.
 
-    Inference looks at about ``max_files`` files (a stable schema is expected
+    Inference looks at up to ``max_files`` files (a stable schema is expected
     across a landing; later differences are a matter for a full refresh).  The
-    files are read whole, in parallel, and each is split into its records
+    file listing reads no contents; only the sampled paths (at most
+    ``max_files`` of them) reach the driver.  The sampled files are read whole,
+    in parallel, and each is split into its records
     (elements of a JSON array, or JSON lines); Spark then infers the types
     from those records across all tasks.  A multi-line JSON read infers with a
     fixed handful of tasks, which becomes the slowest step of a landing with
@@ -58,19 +60,21 @@ def infer_json_schema(spark: SparkSession, path: str, max_files: int = 1000, **o
     schema instead of an error.
     """
     try:
-        files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+                   .select("path"))
+        sample = [r.path for r in listing.limit(max_files).collect()]
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return StructType([])
         raise
-
-    rows = files.rdd
-    per_task = max(1, -(-max_files // max(1, rows.getNumPartitions())))
+    if not sample:
+        return StructType([])
+    # Only the sampled files are read, whole, one row each.
+    rows = spark.read.text(sample, wholetext=True).rdd
 
     def records(partition):
-        import itertools
         import json
-        for row in itertools.islice(partition, per_task):
+        for row in partition:
             text = row[0] or ""
             try:
                 parsed = json.loads(text)
@@ -80,7 +84,6 @@ def infer_json_schema(spark: SparkSession, path: str, max_files: int = 1000, **o
             items = parsed if isinstance(parsed, list) else [parsed]
             yield from (json.dumps(item) for item in items if isinstance(item, dict))
 
-    # Each task takes its share of the sample, so no single task reads it all.
     texts = rows.mapPartitions(records)
     if texts.isEmpty():
         return StructType([])

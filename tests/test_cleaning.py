@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from starflow.functions.cleaning import (cast_bigint, date_from_parts, is_number_text, month_number,
                                          typed)
 

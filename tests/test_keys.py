@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from starflow.operators.keys import append_line_keys, assign_file_order_keys, assign_line_keys
 
 

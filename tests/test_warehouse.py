@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starflow.plans.warehouse import Warehouse, fresh_warehouse, namespaces
+from starflow.plans.warehouse import fresh_warehouse, namespaces
 from starflow.session import new_work_root, path_exists
 
 
