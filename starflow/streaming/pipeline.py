@@ -49,14 +49,17 @@ REJECT_ORDER = ["victim", "location", "incident", "area"]
 
 
 def dimensions_of(victim: DataFrame, location: DataFrame, incident_facts: DataFrame,
-                  population_facts: DataFrame, broadcast_rows: int = 500_000) -> list[Dimension]:
+                  population_facts: DataFrame, broadcast_rows: int | None = None) -> list[Dimension]:
     """The four dimensions of silver over the given tables, in matching order.
 
-    A dimension is broadcast only when it holds at most ``broadcast_rows`` rows;
-    larger ones are joined by key (stored tables are bucketed on it).
+    With ``broadcast_rows``, a dimension is marked for broadcast only when it
+    holds at most that many rows, and larger ones are joined by key (stored
+    tables are bucketed on it).  Without it the join strategy is left to the
+    planner, which in a batch job decides from runtime sizes.
     """
     def side(df: DataFrame, columns: list[str]) -> DataFrame:
-        return broadcast_if_bounded(df.select(*columns), broadcast_rows)
+        narrow = df.select(*columns)
+        return narrow if broadcast_rows is None else broadcast_if_bounded(narrow, broadcast_rows)
 
     area_values = ["population_size", "share_white", "share_black", "share_hispanic", "poverty_rate",
                    "unemployment_rate", "college_degree_rate", "median_personal_income"]
@@ -76,8 +79,12 @@ def dimensions_of(victim: DataFrame, location: DataFrame, incident_facts: DataFr
     ]
 
 
-def silver_dimensions(wh: Warehouse, broadcast_rows: int = 500_000) -> list[Dimension]:
-    """The four dimensions of silver, read from the warehouse as they stand now."""
+def silver_dimensions(wh: Warehouse, broadcast_rows: int | None = 500_000) -> list[Dimension]:
+    """The four dimensions of silver, read from the warehouse as they stand now.
+
+    Stream micro-batches are planned without runtime sizes, so the row bound
+    is checked up front (a bounded read of each stored table).
+    """
     return dimensions_of(wh.table("victim"), wh.table("location"), wh.table("incident_facts"),
                          wh.table("population_facts"), broadcast_rows)
 
