@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.cleaning import cast_bigint
@@ -30,7 +31,7 @@ from ..plans.warehouse import Warehouse
 from ..session import delete_own_path, path_exists
 from ..tables import FEED_COLUMNS, FEED_DDL
 from .landing import read_landing, with_lineage
-from .schema import resolve_schema, with_missing_columns
+from .schema import resolve_schema
 from .sinks import append_to_table, current_counts, drain, running_counts_to_table
 
 # Declared types of the landed record; inferred types of other fields are kept.
@@ -45,7 +46,6 @@ SILVER_COLUMNS = [
     "Incident_ID", "population_facts_ID",
 ]
 GOLD_PERSON_KEYS = ["victim_ID", "VictimName", "VictimAge", "VictimRace"]
-REJECT_ORDER = ["victim", "location", "incident", "area"]
 
 
 def dimensions_of(victim: DataFrame, location: DataFrame, incident_facts: DataFrame,
@@ -192,36 +192,48 @@ class HotPath:
         raw = self.raw_stream()
         return with_lineage(raw, self.landing_root).drop("_metadata")
 
-    def run_bronze(self) -> None:
-        """Append newly landed records to bronze and wait until they are committed."""
-        drain(append_to_table(self.bronze_stream(), self.warehouse.qualified(self.bronze_table),
-                              self.warehouse.table_path(self.bronze_table), self.checkpoint("bronze"),
-                              processing_time=self.processing_time))
+    def _finish(self, query: StreamingQuery) -> StreamingQuery:
+        """Wait for an available-now run; hand back a continuous one still running."""
+        if self.processing_time is None:
+            drain(query)
+        return query
+
+    def run_bronze(self) -> StreamingQuery:
+        """Append newly landed records to bronze (waiting until committed unless continuous)."""
+        return self._finish(append_to_table(
+            self.bronze_stream(), self.warehouse.qualified(self.bronze_table),
+            self.warehouse.table_path(self.bronze_table), self.checkpoint("bronze"),
+            processing_time=self.processing_time))
 
     # -------------------------------------------------------------- silver
-    def bronze_changes(self) -> DataFrame:
-        """Bronze's appended rows as a stream."""
+    def changes(self, table: str) -> DataFrame:
+        """A stage table's appended rows as a stream, in bounded micro-batches."""
         reader = self.spark.readStream
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.table(self.warehouse.qualified(self.bronze_table))
+        return reader.table(self.warehouse.qualified(table))
+
+    def bronze_changes(self) -> DataFrame:
+        """Bronze's appended rows as a stream."""
+        return self.changes(self.bronze_table)
 
     def silver_stream(self) -> DataFrame:
         return enrich_records(self.bronze_changes(), silver_dimensions(self.warehouse))
 
-    def run_silver(self) -> None:
+    def run_silver(self) -> StreamingQuery:
         """Enrich bronze rows not yet taken and append them to silver."""
-        drain(append_to_table(self.silver_stream(), self.warehouse.qualified(self.silver_table),
-                              self.warehouse.table_path(self.silver_table), self.checkpoint("silver"),
-                              processing_time=self.processing_time))
+        return self._finish(append_to_table(
+            self.silver_stream(), self.warehouse.qualified(self.silver_table),
+            self.warehouse.table_path(self.silver_table), self.checkpoint("silver"),
+            processing_time=self.processing_time))
 
-    def run_rejects(self) -> None:
+    def run_rejects(self) -> StreamingQuery:
         """Append bronze rows that silver drops to the quarantine table."""
-        feed_cols = [c for c in FEED_COLUMNS]
-        rejects = reject_records(self.bronze_changes().select(*feed_cols), silver_dimensions(self.warehouse))
-        drain(append_to_table(rejects, self.warehouse.qualified(self.rejects_table),
-                              self.warehouse.table_path(self.rejects_table), self.checkpoint("rejects"),
-                              processing_time=self.processing_time))
+        rejects = reject_records(self.bronze_changes().select(*FEED_COLUMNS), silver_dimensions(self.warehouse))
+        return self._finish(append_to_table(
+            rejects, self.warehouse.qualified(self.rejects_table),
+            self.warehouse.table_path(self.rejects_table), self.checkpoint("rejects"),
+            processing_time=self.processing_time))
 
     # -------------------------------------------------------------- gold
     def bronze(self) -> DataFrame:
@@ -242,19 +254,25 @@ class HotPath:
     def gold_area_victim_counts(self) -> DataFrame:
         return gold_area_victim_counts(self.silver())
 
-    def run_gold_counts_stream(self) -> None:
+    def run_gold_counts_stream(self) -> StreamingQuery:
         """Update the running per-person counts from silver rows not yet counted."""
-        silver_changes = self.spark.readStream.table(self.warehouse.qualified(self.silver_table))
-        counts = silver_changes.groupBy(*GOLD_PERSON_KEYS).agg(F.count("victim_ID").alias("victimID"))
-        drain(running_counts_to_table(counts, self.gold_counts_path(), self.checkpoint("gold_counts"),
-                                      self.processing_time))
+        counts = (self.changes(self.silver_table).groupBy(*GOLD_PERSON_KEYS)
+                  .agg(F.count("victim_ID").alias("victimID")))
+        return self._finish(running_counts_to_table(counts, self.gold_counts_path(),
+                                                    self.checkpoint("gold_counts"), self.processing_time))
 
     def current_gold_counts(self) -> DataFrame:
         return current_counts(self.spark, self.gold_counts_path(), GOLD_PERSON_KEYS, ["victimID"])
 
     # -------------------------------------------------------------- runs
     def run(self) -> DataFrame:
-        """Drain landed records into bronze, then bronze into silver; return silver."""
+        """Drain landed records into bronze, then bronze into silver; return silver.
+
+        Meant for available-now runs; with ``processing_time`` start the stages
+        with :meth:`run_bronze` and :meth:`run_silver` and keep their queries.
+        """
+        if self.processing_time is not None:
+            raise ValueError("run() drains the stages; start continuous stages one by one")
         self.run_bronze()
         self.run_silver()
         return self.silver()
@@ -262,8 +280,9 @@ class HotPath:
     def full_refresh(self) -> DataFrame:
         """Drop bronze and silver with their data, checkpoints and saved schema, then rerun.
 
-        Dimension tables are not touched.  Only paths below the warehouse
-        location that this pipeline wrote are removed.
+        Dimension tables are not touched.  Only paths that this process created
+        are removed (anything else raises ``PermissionError``); a pipeline
+        over folders made elsewhere is reset by its owner.
         """
         for table in (self.bronze_table, self.silver_table):
             self.warehouse.drop_table(table)
@@ -272,7 +291,3 @@ class HotPath:
                 delete_own_path(self.spark, path)
         return self.run()
 
-
-def stage_rows(df: DataFrame, schema: StructType) -> DataFrame:
-    """``df`` with all columns of ``schema`` (absent ones as nulls), in that order."""
-    return with_missing_columns(df, schema).select(*[f.name for f in schema.fields])

@@ -150,3 +150,19 @@ def test_gold_reports_order(spark, tmp_path):
     areas = hot.gold_area_victim_counts().collect()
     # area 31 holds three silver rows, area 30 one; area numbers descend
     assert [r.victim_count for r in areas] == [3, 3, 3, 1]
+
+
+def test_continuous_trigger_keeps_taking_new_files(spark, tmp_path):
+    hot = _hot_path(spark, tmp_path)
+    _land(hot.landing_root, WAVE_ONE)
+    hot.landing_schema()
+    continuous = pipeline.HotPath(spark, hot.warehouse, hot.landing_dir, hot.landing_root,
+                                  processing_time="1 second")
+    query = continuous.run_bronze()
+    try:
+        query.processAllAvailable()
+        _land(hot.landing_root, WAVE_TWO)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert hot.bronze().count() == 8
