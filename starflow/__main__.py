@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .jobs import batch, hot_path, warehouse
+from .jobs import batch, corrections, hot_path, warehouse
 
 JOBS = {
     "project_rename": batch.project_rename,
@@ -47,6 +47,8 @@ JOBS = {
     "gold_area_victim_counts": hot_path.gold_area_victim_counts,
     "build_wide_fact": warehouse.build_wide_fact,
     "date_dimension_load": warehouse.date_dimension_load,
+    "latest_incident_report": corrections.latest_incident_report,
+    "incident_revisions": corrections.incident_revisions,
 }
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starflow.jobs import batch, hot_path, warehouse
+from starflow.jobs import batch, corrections, hot_path, warehouse
 from oracle import assert_same_rows
 
 JOBS = {
@@ -46,6 +46,10 @@ JOBS = {
     "build_wide_fact": (warehouse.build_wide_fact, warehouse.BUILD_WIDE_FACT_SQL),
     "describe_table": (warehouse.describe_table, warehouse.DESCRIBE_TABLE_SQL),
     "drop_database": (warehouse.drop_database, warehouse.DROP_DATABASE_SQL),
+    "create_database": (warehouse.create_database, warehouse.CREATE_DATABASE_SQL),
+    "declare_table": (warehouse.declare_table, warehouse.DECLARE_TABLE_SQL),
+    "latest_incident_report": (corrections.latest_incident_report, corrections.LATEST_INCIDENT_REPORT_SQL),
+    "incident_revisions": (corrections.incident_revisions, corrections.INCIDENT_REVISIONS_SQL),
 }
 
 
@@ -56,7 +60,8 @@ def test_job_matches_sql_on_small_tables(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["wide_fact_table", "silver_rejects", "count_by_entity", "unmatched_fact_keys",
-                                  "typed_null_markers", "check_constraints", "gold_area_victim_counts"])
+                                  "typed_null_markers", "check_constraints", "gold_area_victim_counts",
+                                  "latest_incident_report", "incident_revisions"])
 def test_job_matches_sql_on_odd_tables(spark, name):
     from conftest import data_root
     odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
