@@ -49,6 +49,7 @@ JOBS = {
     "date_dimension_load": warehouse.date_dimension_load,
     "latest_incident_report": corrections.latest_incident_report,
     "incident_revisions": corrections.incident_revisions,
+    "area_link_mismatch": corrections.area_link_mismatch,
 }
 
 

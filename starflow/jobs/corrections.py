@@ -83,3 +83,33 @@ SELECT c.Incident_ID, c.reports, c.versions,
        f.cause IS DISTINCT FROM l.cause AS cause_changed
 FROM c JOIN f ON f.Incident_ID = c.Incident_ID JOIN l ON l.Incident_ID = c.Incident_ID
 """
+
+
+def area_link_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency: reports, reports with an area link, and those whose area link
+    points at another incident's area line (with their share of the linked ones).
+
+    Such reports take their area statistics from a different incident; the
+    share shows which agencies' reports need the link checked.  One
+    aggregation with conditional counts, merged map-side.
+    """
+    feed = read_table(spark, tables_dir, "incident_feed").filter(F.col("law_enforcement_agency").isNotNull())
+    linked = F.col("population_facts_ID").isNotNull()
+    other = linked & F.col("Incident_ID").isNotNull() & (F.col("population_facts_ID") != F.col("Incident_ID"))
+    counts = (feed.groupBy(F.lower(F.trim("law_enforcement_agency")).alias("agency"))
+              .agg(F.count(F.lit(1)).alias("reports"),
+                   F.count(F.when(linked, 1)).alias("linked"),
+                   F.count(F.when(other, 1)).alias("other_area")))
+    share = F.when(F.col("linked") > 0, F.col("other_area").cast("double") / F.col("linked"))
+    return counts.withColumn("other_area_share", share)
+
+
+AREA_LINK_MISMATCH_SQL = """
+SELECT agency, reports, linked, other_area,
+       CASE WHEN linked > 0 THEN CAST(other_area AS DOUBLE) / linked END AS other_area_share
+FROM (SELECT lower(trim(law_enforcement_agency)) AS agency, count(*) AS reports,
+             count(*) FILTER (WHERE population_facts_ID IS NOT NULL) AS linked,
+             count(*) FILTER (WHERE population_facts_ID IS NOT NULL AND Incident_ID IS NOT NULL
+                              AND population_facts_ID <> Incident_ID) AS other_area
+      FROM incident_feed WHERE law_enforcement_agency IS NOT NULL GROUP BY 1)
+"""

@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows per partition.  Above the
-    bound the plan keeps a shuffle join.
+    The check is a ``take`` of ``max_rows + 1`` one-column rows: Spark scans
+    partitions a few at a time and stops as soon as it has that many, so a
+    large table costs a handful of tasks, not a pass over all of it.  Above
+    the bound the plan keeps a shuffle join.
     """
-    rows = df.limit(max_rows + 1).count()
+    rows = len(df.select(F.lit(1).alias("_one")).take(max_rows + 1))
     return F.broadcast(df) if rows <= max_rows else df
 
 

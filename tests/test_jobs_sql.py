@@ -50,6 +50,7 @@ JOBS = {
     "declare_table": (warehouse.declare_table, warehouse.DECLARE_TABLE_SQL),
     "latest_incident_report": (corrections.latest_incident_report, corrections.LATEST_INCIDENT_REPORT_SQL),
     "incident_revisions": (corrections.incident_revisions, corrections.INCIDENT_REVISIONS_SQL),
+    "area_link_mismatch": (corrections.area_link_mismatch, corrections.AREA_LINK_MISMATCH_SQL),
 }
 
 
