@@ -79,7 +79,7 @@ def dimensions_of(victim: DataFrame, location: DataFrame, incident_facts: DataFr
     ]
 
 
-def silver_dimensions(wh: Warehouse, broadcast_rows: int | None = 200_000) -> list[Dimension]:
+def silver_dimensions(wh: Warehouse, broadcast_rows: int | None = 100_000) -> list[Dimension]:
     """The four dimensions of silver, read from the warehouse as they stand now.
 
     Stream micro-batches are planned without runtime sizes, so the row bound
