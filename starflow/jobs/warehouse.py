@@ -54,7 +54,8 @@ def snapshot_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{wh.location}/snapshots/victim"
     source = _read(spark, tables_dir, "victim")
     wh.snapshot_if_absent("victim", source, comment="Person dimension", path=path)
-    changed_source = source.limit(1)
+    # The source changes (every name upper-cased); the existing snapshot must not.
+    changed_source = source.withColumn("name", F.upper("name"))
     wh.snapshot_if_absent("victim", changed_source, comment="changed comment", path=path)
     return wh.table("victim")
 
