@@ -7,11 +7,10 @@ were taken).  Files are taken oldest first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..session import local_path
+from ..functions.lineage import source_path, with_lineage
 
 # Format of microsecond timestamps in landed records: 2015-01-04T16:19:05.165095Z
 LANDED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -51,35 +50,4 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: StructType | str
     return reader.json(landing_dir)
 
 
-def _uri_path(path: str) -> str:
-    """The path part of a location, without scheme or authority."""
-    local = local_path(path)
-    if local is not None:
-        return local.rstrip("/")
-    rest = path.split("://", 1)[1]
-    return "/" + rest.split("/", 1)[1].rstrip("/") if "/" in rest else "/"
-
-
-def source_path(relative_to: str | None = None) -> Column:
-    """The path of the file each row was read from, optionally relative to a root.
-
-    Must be selected straight from a file source, before any join.
-    """
-    path = F.col("_metadata.file_path")
-    if relative_to is None:
-        return path
-    marker = _uri_path(relative_to) + "/"
-    position = F.instr(path, marker)
-    return F.when(position > 0, F.expr(f"substring(_metadata.file_path, "
-                                        f"instr(_metadata.file_path, '{marker}') + {len(marker)})")) \
-        .otherwise(path)
-
-
-def with_lineage(df: DataFrame, relative_to: str | None = None) -> DataFrame:
-    """Add ``receipt_time`` (the micro-batch's time) and ``source_file``.
-
-    All rows taken in one micro-batch share one ``receipt_time``; later batches
-    never get an earlier one.
-    """
-    return df.select("*", F.current_timestamp().alias("receipt_time"),
-                     source_path(relative_to).alias("source_file"))
+__all__ = ["LANDED_TIMESTAMP_FORMAT", "read_landing", "source_path", "with_lineage"]
