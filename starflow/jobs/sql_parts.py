@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference statements of the jobs.
+"""SQL fragments (DuckDB dialect) shared by the SQL statements that state the jobs' results.
 
 They restate, in plain SQL, the library's load-order keys, typed area values,
 calendar dates and the wide fact, so each job's statement can be read on its own.

@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL run in DuckDB over the same Parquet tables."""
+"""Compare Spark results with SQL statements run in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

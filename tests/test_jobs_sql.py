@@ -1,4 +1,4 @@
-"""Each batch job equals its reference SQL, run in DuckDB over the same tables."""
+"""Each batch job equals the SQL statement of its result, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
