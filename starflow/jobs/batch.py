@@ -267,6 +267,13 @@ def approx_distinct_victims_by_agency(spark: SparkSession, tables_dir: str) -> D
                  F.countDistinct(cast_bigint("victim_ID")).cast("double").alias("distinct_victims")))
 
 
+APPROX_DISTINCT_VICTIMS_BY_AGENCY_SQL = f"""
+SELECT lower(trim(law_enforcement_agency)) AS agency, count(*) AS reports,
+       CAST(count(DISTINCT {integer_sql('victim_ID')}) AS DOUBLE) AS distinct_victims
+FROM incident_feed WHERE law_enforcement_agency IS NOT NULL GROUP BY 1
+"""
+
+
 def top_agencies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` agency values with the most incident lines, ranked from 1."""
     lines = _read(spark, tables_dir, "cause_lines")

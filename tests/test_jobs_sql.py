@@ -26,6 +26,8 @@ JOBS = {
     "file_inventory": (batch.file_inventory, batch.FILE_INVENTORY_SQL),
     "incident_report_summary": (batch.incident_report_summary, batch.INCIDENT_REPORT_SUMMARY_SQL),
     "top_agencies": (batch.top_agencies, batch.TOP_AGENCIES_SQL),
+    "distinct_victims_by_agency": (batch.approx_distinct_victims_by_agency,
+                                   batch.APPROX_DISTINCT_VICTIMS_BY_AGENCY_SQL),
     "report_delay_by_month": (batch.report_delay_by_month, batch.REPORT_DELAY_BY_MONTH_SQL),
     "surrogate_keys": (batch.surrogate_keys, batch.SURROGATE_KEYS_SQL),
     "typed_null_markers": (batch.typed_null_markers, batch.TYPED_NULL_MARKERS_SQL),
