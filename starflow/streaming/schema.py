@@ -85,8 +85,6 @@ def infer_json_schema(spark: SparkSession, path: str, max_files: int = 1000, **o
             yield from (json.dumps(item) for item in items if isinstance(item, dict))
 
     texts = rows.mapPartitions(records)
-    if texts.isEmpty():
-        return StructType([])
     reader = spark.read
     for key, value in options.items():
         reader = reader.option(key, value)

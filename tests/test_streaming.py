@@ -166,3 +166,10 @@ def test_continuous_trigger_keeps_taking_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert hot.bronze().count() == 8
+
+
+def test_landing_of_empty_arrays_infers_nothing(spark, tmp_path):
+    folder = tmp_path / "empty_arrays"
+    folder.mkdir()
+    (folder / "a.json").write_text("[]")
+    assert infer_json_schema(spark, str(folder)).fields == []
