@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .jobs import batch, corrections, hot_path, warehouse
+from .jobs import batch, corrections, hot_path, trends, warehouse
 
 JOBS = {
     "project_rename": batch.project_rename,
@@ -50,6 +50,8 @@ JOBS = {
     "latest_incident_report": corrections.latest_incident_report,
     "incident_revisions": corrections.incident_revisions,
     "area_link_mismatch": corrections.area_link_mismatch,
+    "agency_month_trend": trends.agency_month_trend,
+    "report_delay_quantiles_by_agency": trends.report_delay_quantiles_by_agency,
 }
 
 

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-from starflow.jobs import batch, sql_parts
+from starflow.jobs import batch, sql_parts, trends
 
 
 def _duck(tables_dir, sql):
@@ -49,3 +49,25 @@ def test_poverty_quantiles_within_one_percent_rank(spark, sf01):
             ranks = [i + 1 for i, v in enumerate(group) if v == got]
             assert ranks, (r.cause, q, got)
             assert min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * len(group))
+
+
+def test_report_delay_quantiles_within_one_percent_rank(spark, sf01):
+    delays = {}
+    for agency, days in _duck(sf01, f"""
+            WITH d AS (SELECT n, {sql_parts.DATE_SQL} AS incident_date
+                       FROM ({sql_parts.KEYED_SQL.format(table='date_lines')}))
+            SELECT lower(trim(f.law_enforcement_agency)),
+                   (epoch_us(f.landed_at) - date_diff('day', DATE '1970-01-01', d.incident_date) * 86400000000)
+                   / 86400000000.0
+            FROM incident_feed f JOIN d ON f.Incident_ID = d.n
+            WHERE f.law_enforcement_agency IS NOT NULL AND d.incident_date IS NOT NULL"""):
+        delays.setdefault(agency, []).append(days)
+    got = trends.report_delay_quantiles_by_agency(spark, sf01).collect()
+    assert {r.agency for r in got} == set(delays)
+    for r in got:
+        group = sorted(delays[r.agency])
+        assert r.reports == len(group)
+        for q, value in ((0.5, r.p50_days), (0.9, r.p90_days)):
+            exact_rank = math.ceil(q * len(group))
+            ranks = [i + 1 for i, v in enumerate(group) if abs(v - value) < 1e-9]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * len(group))

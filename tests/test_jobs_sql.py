@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starflow.jobs import batch, corrections, hot_path, warehouse
+from starflow.jobs import batch, corrections, hot_path, trends, warehouse
 from oracle import assert_same_rows
 
 JOBS = {
@@ -53,6 +53,7 @@ JOBS = {
     "latest_incident_report": (corrections.latest_incident_report, corrections.LATEST_INCIDENT_REPORT_SQL),
     "incident_revisions": (corrections.incident_revisions, corrections.INCIDENT_REVISIONS_SQL),
     "area_link_mismatch": (corrections.area_link_mismatch, corrections.AREA_LINK_MISMATCH_SQL),
+    "agency_month_trend": (trends.agency_month_trend, trends.AGENCY_MONTH_TREND_SQL),
 }
 
 
