@@ -18,7 +18,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session of this library relies on: UTC times, adaptive query
-# execution (coalescing, skew-join splitting) and no web UI.
+# execution (coalescing, skew-join splitting), no web UI, file listings of a
+# few tasks rather than one task per file, and stream state kept in RocksDB
+# (on local disk, not in executor heap, so per-person counts can grow large).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +29,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
