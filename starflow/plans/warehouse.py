@@ -66,14 +66,14 @@ class Warehouse:
         """
         if not self.exists():
             return
-        for name in self.table_names():
-            self.drop_table(name)
+        locations = list(self.table_locations().values())
+        db_location = self.properties().get("Location", self.location)
         if self.spark.catalog.currentDatabase() == self.database:
             self.spark.catalog.setCurrentDatabase("default")
-        db_location = self.properties().get("Location", self.location)
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
-        if is_own_path(db_location) and path_exists(self.spark, db_location):
-            delete_own_path(self.spark, db_location)
+        for path in [*locations, db_location]:
+            if is_own_path(path) and path_exists(self.spark, path):
+                delete_own_path(self.spark, path)
 
     # ------------------------------------------------------------------ #
     # Tables
@@ -100,10 +100,19 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def table_locations(self, pattern: str = "*") -> dict[str, str]:
+        """Storage location of each stored table (name in lower case), from one catalog call."""
+        rows = self.spark.sql(f"SHOW TABLE EXTENDED IN `{self.database}` LIKE {_quote(pattern)}") \
+            .filter(~F.col("isTemporary")).select("tableName", "information").collect()
+        found = {}
+        for name, information in rows:
+            for line in information.splitlines():
+                if line.startswith("Location:"):
+                    found[name.lower()] = line.split(":", 1)[1].strip()
+        return found
+
     def table_location(self, name: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}") \
-            .filter(F.col("col_name") == "Location").collect()
-        return rows[0][1] if rows else None
+        return self.table_locations(name.lower()).get(name.lower())
 
     def snapshot_if_absent(self, name: str, source: DataFrame, comment: str | None = None,
                            path: str | None = None, bucket_by: str | None = None,
