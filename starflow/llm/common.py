@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow.session import new_work_root
@@ -32,6 +32,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def numbered(rows: DataFrame, group: str, order_by: Column) -> DataFrame:
+    """``rows`` with ``__index``, gapless from 0 in each ``group`` (null is one too), in the order of ``order_by``.
+
+    Range partitions split a large group; each partition numbers its own rows
+    and adds how many the partitions before it hold.
+    """
+    order = [F.col("__order"), F.col("__read")]
+    ranged = stored(rows.withColumn("__order", order_by).withColumn("__read", F.monotonically_increasing_id())
+                    .repartitionByRange(F.col(group), *order).withColumn("__part", F.spark_partition_id()), "numbered")
+    before = Window.partitionBy("__group").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(F.col(group).alias("__group"), F.col("__part").alias("__at")).agg(F.count("*").alias("__n"))
+              .withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0))))
+    inside = Window.partitionBy("__part", group).orderBy(*order)
+    return (ranged.withColumn("__row", F.row_number().over(inside))
+            .join(starts, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__part") == F.col("__at")))
+            .withColumn("__index", F.col("__start") + F.col("__row") - 1)
+            .select(*rows.columns, "__index"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of an undirected graph.
 
