@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import itertools
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,8 +27,22 @@ from .common import read_table
 
 END = 2  # the id that ends each document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_WIDE_SPACE = re.compile(r" \s|\s |^ | $")
-_KNOWN_WORDS = 400_000  # words kept with their ids in each Python worker
+_KNOWN_WORDS = 800_000  # words kept with their ids in each Python worker
+
+
+class _Words(dict):
+    """The ids of words that follow a single space, as bytes; None for words that other white space touches."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes | None:
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        touched = not word or word[0].isspace() or word[-1].isspace()
+        self[word] = ids = None if touched else np.array(self._encode(f" {word}"), dtype="<u4").tobytes()
+        return ids
 
 
 class Encoder:
@@ -37,25 +50,21 @@ class Encoder:
 
     Words after single spaces are encoded once and looked up from then on: the
     split pattern always cuts before a single space, so their ids don't depend
-    on what stands around them.
+    on what stands around them.  Texts with wider spaces are encoded whole.
     """
 
     def __init__(self, ranks: bytes):
-        self._encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
-            base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
-        self._words: dict[str, list[int]] = {}
+        self._encode = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}).encode_ordinary
+        self._words = _Words(self._encode)
 
     def __call__(self, text: str) -> np.ndarray:
-        if _WIDE_SPACE.search(text):
-            return np.array(self._encoding.encode_ordinary(text), dtype=np.uint32)
         first, *words = text.split(" ")
-        known, encode = self._words, self._encoding.encode_ordinary
-        if len(known) > _KNOWN_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = encode(f" {word}")
-        ids = itertools.chain(encode(first), *map(known.__getitem__, words))
-        return np.fromiter(ids, dtype=np.uint32)
+        if first and not first[-1].isspace():
+            ids = list(map(self._words.__getitem__, words))
+            if None not in ids:
+                return np.frombuffer(np.array(self._encode(first), dtype="<u4").tobytes() + b"".join(ids), dtype="<u4")
+        return np.array(self._encode(text), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
@@ -157,7 +166,7 @@ def _pieces(ranks, n_groups: int, capacity: int, keep_ids: bool) -> Callable[[It
                 rows, ids_of = [], []
                 part = batch.slice(at, 256)
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    ids = np.append(encode(text.as_py() or ""), np.uint32(END)).astype("<u4")
+                    ids = np.append(encode(text.as_py() or ""), np.array(END, "<u4"))
                     for k, (start, length) in enumerate(cut(len(ids), capacity)):
                         piece = ids[start:start + length]
                         rows.append((deal % n_groups, doc_id, k, start, length, zlib.crc32(piece.tobytes())))
