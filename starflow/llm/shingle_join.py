@@ -33,6 +33,7 @@ from .common import connected_components, read_table, stored
 
 WORDS = 5  # words in a shingle
 # Similar means 100 * intersection >= 80 * union, which allows |A| + |B| <= 9 * |A xor B| at most.
+EFFORT = 20  # what it costs, in signatures, to look for a set's empty segments
 SKETCH = 16  # 64-bit words of the parity sketch
 FILTER_BITS = 1 << 24  # of the bitmap that keeps texts out of comparisons they aren't needed for
 
@@ -124,13 +125,16 @@ def _allocation(band: int) -> tuple[int, int]:
     def cost(spare: int) -> float:
         m = differences + 1 + spare
         empty = (1 - 1 / m) ** low
-        log = lambda z: (math.lgamma(m + 1) - math.lgamma(z + 1) - math.lgamma(m - z + 1) + z * math.log(empty)
-                         + (m - z) * math.log1p(-empty))
-        choices = lambda z: math.lgamma(z + 1) - math.lgamma(spare + 2) - math.lgamma(z - spare)
-        return m * (1 - empty) + sum(math.exp(min(600, log(z) + choices(z))) for z in range(spare + 1, min(m, spare + 60)))
+        total = m * (1 - empty)
+        for z in range(spare + 1, min(m, spare + 40)):  # empty segments, taken as independent of each other
+            chance = math.exp(math.lgamma(m + 1) - math.lgamma(z + 1) - math.lgamma(m - z + 1)
+                              + z * math.log(empty) + (m - z) * math.log1p(-empty))
+            total += chance * (EFFORT + math.comb(z, spare + 1))
+        return total
 
-    best = min(range(0, 20 + differences // 3), key=cost)
-    return differences + 1 + best, best
+    mean = differences * (1 - 1 / differences) ** low
+    spare = min({int(mean + k * math.sqrt(mean + 1)) for k in range(16)}, key=cost)
+    return differences + 1 + spare, spare
 
 
 def signatures(hashes: np.ndarray) -> np.ndarray:
@@ -151,7 +155,9 @@ def signatures(hashes: np.ndarray) -> np.ndarray:
         first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
         found.append(_mix(np.add.reduceat(spread, first) + _mix(segment[first] + tag)))
         if m - len(first) > spare:
-            empty = _mix(np.setdiff1d(np.arange(m, dtype=np.uint64), segment[first]) ^ ~tag)
+            free = np.ones(m, bool)
+            free[segment[first]] = False
+            empty = _mix(np.flatnonzero(free).astype(np.uint64) ^ ~tag)
             found.append(_mix(np.array([sum(map(int, c)) & 0xFFFFFFFFFFFFFFFF for c in itertools.combinations(empty, spare + 1)],
                                        dtype=np.uint64)))
     return np.concatenate(found) if found else np.empty(0, np.uint64)
@@ -264,13 +270,17 @@ def shingle_groups(documents: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in ("n_shingles", *sketch)]), "distinct-sets")
 
     rows = source.select("text").where("text is not null").mapInArrow(_signature_rows, "signature long, set_id long")
-    # Sets under one signature, next to the first of them; most signatures have one set and go.
+    # Most signatures have one set and go.  Near copies share many, so the others are told apart by their sets only:
+    # by two sums of hash halves that can't overflow.
+    over = "over (partition by signature)"
     shared = stored(rows.selectExpr(
-        "signature", "set_id", "min(set_id) over (partition by signature) as first",
-        "max(set_id) over (partition by signature) as last").where("first <> last").select("signature", "set_id", "first"),
-        "shared-signatures")
+        "set_id", f"min(set_id) {over} as first", f"max(set_id) {over} as last",
+        f"sum(xxhash64(set_id) & 4294967295L) {over} as low",
+        f"sum(shiftrightunsigned(xxhash64(set_id), 32)) {over} as high")
+        .where("first <> last").groupBy(F.xxhash64("first", "last", "low", "high").alias("signature"), "set_id")
+        .agg(F.min("first").alias("first"), F.count("*").alias("n")), "shared-signatures")
 
-    stars = (shared.where("set_id <> first").groupBy("set_id", "first").agg(F.count("*").alias("n"))
+    stars = (shared.where("set_id <> first").groupBy("set_id", "first").agg(F.sum("n").alias("n"))
              .groupBy("set_id").agg(F.max_by("first", F.struct("n", "first")).alias("first")))
     a, b = sets.alias("a"), sets.alias("b")
     pairs = (stars.join(a, F.col("first") == F.col("a.set_id")).join(b, stars["set_id"] == F.col("b.set_id"))
