@@ -9,7 +9,7 @@ less; for the rest, a cost model picks the number of spare segments that makes
 up for empty ones.
 
 Texts with equal sets are one node.  The sets under one signature are first
-compared with one of them only, which settles groups of near copies without
+compared with a few of them only, which settles groups of near copies without
 all their pairs.  Then every pair under a signature that isn't connected yet
 is compared, after exact bounds on size and difference.
 """
@@ -34,6 +34,8 @@ from .common import connected_components, read_table, stored
 WORDS = 5  # words in a shingle
 # Similar means 100 * intersection >= 80 * union, which allows |A| + |B| <= 9 * |A xor B| at most.
 EFFORT = 20  # what it costs, in signatures, to look for a set's empty segments
+HUBS = 4  # sets that each set is compared with before all pairs are looked at
+LEAST = 12  # signatures by which repeated pairs are told
 SKETCH = 16  # 64-bit words of the parity sketch
 FILTER_BITS = 1 << 24  # of the bitmap that keeps texts out of comparisons they aren't needed for
 
@@ -278,24 +280,31 @@ def shingle_groups(documents: DataFrame) -> DataFrame:
         f"sum(xxhash64(set_id) & 4294967295L) {over} as low",
         f"sum(shiftrightunsigned(xxhash64(set_id), 32)) {over} as high")
         .where("first <> last").groupBy(F.xxhash64("first", "last", "low", "high").alias("signature"), "set_id")
-        .agg(F.min("first").alias("first"), F.count("*").alias("n")), "shared-signatures")
+        .agg(F.min("first").alias("first"), F.min("last").alias("last"), F.count("*").alias("n")), "shared-signatures")
 
-    stars = (shared.where("set_id <> first").groupBy("set_id", "first").agg(F.sum("n").alias("n"))
-             .groupBy("set_id").agg(F.max_by("first", F.struct("n", "first")).alias("first")))
+    # The sets at either end are the hubs; each set is compared with those it has most in common with.
+    hubs = (shared.select("set_id", F.explode(F.array("first", "last")).alias("hub"), "n").where("set_id <> hub")
+            .groupBy("set_id", "hub").agg(F.sum("n").alias("n"))
+            .groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("n", "hub")), asc=False).alias("hubs"))
+            .select("set_id", F.explode(F.slice("hubs", 1, HUBS)).alias("hub")).select("set_id", "hub.hub"))
     a, b = sets.alias("a"), sets.alias("b")
-    pairs = (stars.join(a, F.col("first") == F.col("a.set_id")).join(b, stars["set_id"] == F.col("b.set_id"))
-             .where(_may_be_similar("a", "b")).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
+    pairs = (hubs.join(a, F.col("hub") == F.col("a.set_id")).join(b, hubs["set_id"] == F.col("b.set_id"))
+             .where(_may_be_similar("a", "b"))
+             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct())
     links = _verified(stored(pairs, "near-pairs"), source, sets)
 
     found = stored(connected_components(links), "near-groups")
     member = (shared.select("signature", "set_id").join(found, F.col("set_id") == F.col("node"), "left")
               .select("signature", "set_id", F.coalesce("component", "set_id").alias("part")))
     open_signatures = member.groupBy("signature").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
-    rest = stored(member.join(open_signatures, "signature", "left_semi").join(sets.drop("doc_id", "text_key"), "set_id"),
-                  "open-signatures")
+    # Each set carries its least signatures: a pair with one of them in common is written there, not under later ones.
+    least = shared.groupBy("set_id").agg(F.slice(F.sort_array(F.collect_set("signature")), 1, LEAST).alias("least"))
+    rest = stored(member.join(open_signatures, "signature", "left_semi")
+                  .join(sets.drop("doc_id", "text_key").join(least, "set_id"), "set_id"), "open-signatures")
     a, b = rest.alias("a"), rest.alias("b")
+    written = F.exists("a.least", lambda v: (v < F.col("a.signature")) & F.array_contains("b.least", v))
     more = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_id") < F.col("b.set_id"))
-                   & (F.col("a.part") != F.col("b.part")) & _may_be_similar("a", "b"))
+                   & (F.col("a.part") != F.col("b.part")) & _may_be_similar("a", "b") & ~written)
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
     links = links.unionByName(_verified(stored(more, "near-pairs"), source, sets))
 
