@@ -50,7 +50,7 @@ def integer_text(c: Column | str, data_type: str = "bigint") -> Column:
 
     Values outside the type's range are null too (``try_cast``).
     """
-    trimmed = F.trim(_col(c))
+    trimmed = F.trim(_col(c), F.lit(" \t\n\r\f\v"))
     return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast(data_type))
 
 

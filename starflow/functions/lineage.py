@@ -22,7 +22,7 @@ def source_path(relative_to: str | None = None) -> Column:
 
     Must be selected straight from a file source, before any join.
     """
-    path = F.col("_metadata.file_path")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))  # a plus stays a plus
     if relative_to is None:
         return path
     marker = _uri_path(relative_to) + "/"

@@ -3,9 +3,8 @@
 All joins are inner equi-joins, as in a classic star query: unmatched and null
 keys drop silently (use :func:`unmatched` or :func:`first_failing` to see them).
 The dimension tables of this warehouse are as large as the facts, so nothing is
-broadcast blindly: batch plans leave the choice to adaptive execution, which
-switches to a broadcast only when the runtime size is small, and stream plans
-call :func:`broadcast_if_bounded`, which checks a row bound first.
+broadcast blindly: the choice is left to Spark, which broadcasts a side only when
+its stored or its runtime size is small.
 """
 
 from __future__ import annotations
@@ -16,18 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check is a ``take`` of ``max_rows + 1`` one-column rows: Spark scans
-    partitions a few at a time and stops as soon as it has that many, so a
-    large table costs a handful of tasks, not a pass over all of it.  Above
-    the bound the plan keeps a shuffle join.
-    """
-    rows = len(df.select(F.lit(1).alias("_one")).take(max_rows + 1))
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 @dataclass
 class Dimension:
     """One dimension of a star join.

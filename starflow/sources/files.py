@@ -12,10 +12,11 @@ def read_csv(spark: SparkSession, path: str, infer_schema: bool = True, schema:
 
     Column names come from the header; types are inferred unless ``schema`` is
     given (declaring the schema skips the extra inference pass, which matters
-    for large landings).  Leading and trailing spaces of values are kept.
+    for large landings).  Leading and trailing spaces of values are kept;
+    a doubled quote inside a quoted value is one quote.
     """
     reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).option("escape", '"')
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema:

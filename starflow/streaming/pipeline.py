@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.cleaning import cast_bigint
 from ..operators import reports
-from ..operators.star import Dimension, broadcast_if_bounded, enrich, first_failing
+from ..operators.star import Dimension, enrich, first_failing
 from ..plans.warehouse import Warehouse
 from ..session import delete_own_path, path_exists
 from ..tables import FEED_COLUMNS, FEED_DDL
@@ -49,17 +49,14 @@ GOLD_PERSON_KEYS = ["victim_ID", "VictimName", "VictimAge", "VictimRace"]
 
 
 def dimensions_of(victim: DataFrame, location: DataFrame, incident_facts: DataFrame,
-                  population_facts: DataFrame, broadcast_rows: int | None = None) -> list[Dimension]:
+                  population_facts: DataFrame) -> list[Dimension]:
     """The four dimensions of silver over the given tables, in matching order.
 
-    With ``broadcast_rows``, a dimension is marked for broadcast only when it
-    holds at most that many rows, and larger ones are joined by key (stored
-    tables are bucketed on it).  Without it the join strategy is left to the
-    planner, which in a batch job decides from runtime sizes.
+    How they are joined is left to Spark, which knows the size of stored
+    tables; large ones are bucketed on their key.
     """
     def side(df: DataFrame, columns: list[str]) -> DataFrame:
-        narrow = df.select(*columns)
-        return narrow if broadcast_rows is None else broadcast_if_bounded(narrow, broadcast_rows)
+        return df.select(*columns)
 
     area_values = ["population_size", "share_white", "share_black", "share_hispanic", "poverty_rate",
                    "unemployment_rate", "college_degree_rate", "median_personal_income"]
@@ -79,14 +76,10 @@ def dimensions_of(victim: DataFrame, location: DataFrame, incident_facts: DataFr
     ]
 
 
-def silver_dimensions(wh: Warehouse, broadcast_rows: int | None = 100_000) -> list[Dimension]:
-    """The four dimensions of silver, read from the warehouse as they stand now.
-
-    Stream micro-batches are planned without runtime sizes, so the row bound
-    is checked up front (a bounded read of each stored table).
-    """
+def silver_dimensions(wh: Warehouse) -> list[Dimension]:
+    """The four dimensions of silver, read from the warehouse as they stand now."""
     return dimensions_of(wh.table("victim"), wh.table("location"), wh.table("incident_facts"),
-                         wh.table("population_facts"), broadcast_rows)
+                         wh.table("population_facts"))
 
 
 def _keys_of(records: DataFrame) -> DataFrame:
@@ -278,15 +271,18 @@ class HotPath:
         return self.silver()
 
     def full_refresh(self) -> DataFrame:
-        """Drop bronze and silver with their data, checkpoints and saved schema, then rerun.
+        """Drop bronze and all that follows from it, with data, checkpoints and saved schema, then rerun.
 
+        Rejects and running counts start over too when they are next run.
         Dimension tables are not touched.  Only paths that this process created
         are removed (anything else raises ``PermissionError``); a pipeline
         over folders made elsewhere is reset by its owner.
         """
-        for table in (self.bronze_table, self.silver_table):
-            self.warehouse.drop_table(table)
-        for path in (self.checkpoint("bronze"), self.checkpoint("silver"), self.schema_location):
+        for table in (self.bronze_table, self.silver_table, self.rejects_table):
+            if self.warehouse.has_table(table):
+                self.warehouse.drop_table(table)
+        stages = (self.checkpoint(stage) for stage in ("bronze", "silver", "rejects", "gold_counts"))
+        for path in (*stages, self.gold_counts_path(), self.schema_location):
             if path_exists(self.spark, path):
                 delete_own_path(self.spark, path)
         return self.run()

@@ -45,32 +45,19 @@ def apply_hints(schema: StructType, hints: str | list[str] | None) -> StructType
     return StructType(fields)
 
 
-def infer_json_schema(spark: SparkSession, path: str, max_files: int = 1000, **options: str) -> StructType:
-    """The schema Spark infers for the JSON records in files below ``path``.
-
-    Inference looks at up to ``max_files`` files (a stable schema is expected
-    across a landing; later differences are a matter for a full refresh).  The
-    file listing reads no contents; only the sampled paths (at most
-    ``max_files`` of them) reach the driver.  The sampled files are read whole,
-    in parallel, and each is split into its records
+def infer_json_schema(spark: SparkSession, path: str, **options: str) -> StructType:
+    """The schema Spark infers for the JSON records in all files below ``path``.
+
+    The files are read whole, in parallel, and each is split into its records
     (elements of a JSON array, or JSON lines); Spark then infers the types
     from those records across all tasks.  A multi-line JSON read infers with a
     fixed handful of tasks, which becomes the slowest step of a landing with
     thousands of small files.  An empty or missing folder gives an empty
     schema instead of an error.
     """
-    try:
-        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-                   .select("path"))
-        sample = [r.path for r in listing.limit(max_files).collect()]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return StructType([])
-        raise
-    if not sample:
+    if not path_exists(spark, path):
         return StructType([])
-    # Only the sampled files are read, whole, one row each.
-    rows = spark.read.text(sample, wholetext=True).rdd
+    rows = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).rdd
 
     def records(partition):
         import json
@@ -98,8 +85,10 @@ def resolve_schema(spark: SparkSession, landing_dir: str, schema_location: str,
     saved = f"{schema_location.rstrip('/')}/{SCHEMA_FILE}"
     if path_exists(spark, saved):
         return StructType.fromJson(json.loads(read_text(spark, saved)))
-    schema = apply_hints(infer_json_schema(spark, landing_dir, **options), hints)
-    write_text(spark, saved, schema.json())
+    found = infer_json_schema(spark, landing_dir, **options)
+    schema = apply_hints(found, hints)
+    if found.fields:  # an empty landing says nothing about later files
+        write_text(spark, saved, schema.json())
     return schema
 
 

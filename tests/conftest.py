@@ -43,3 +43,13 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def no_namespaces_left(request):
+    """Tests that use the session drop the namespaces they make."""
+    yield
+    if "spark" in request.fixturenames:
+        session = request.getfixturevalue("spark")
+        for name in ("plan_test", "stream_test"):
+            session.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")

@@ -52,7 +52,7 @@ def test_silver_joins_shuffle_only_the_records(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         silver = pipeline.enrich_records(read_table(spark, sf001, "incident_feed"),
-                                         pipeline.silver_dimensions(wh, broadcast_rows=0))
+                                         pipeline.silver_dimensions(wh))
         plan = _plan(silver)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

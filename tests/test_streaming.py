@@ -82,7 +82,7 @@ def test_empty_landing_infers_from_hints_only(spark, tmp_path):
     location = new_work_root(spark, "schema-test")
     resolved = resolve_schema(spark, str(empty), location, "a INT")
     assert [f.name for f in resolved.fields] == ["a"]
-    assert path_exists(spark, f"{location}/_schema.json")
+    assert not path_exists(spark, f"{location}/_schema.json")  # files may still come
 
 
 def test_two_waves_with_restart_equal_batch(spark, tmp_path):
