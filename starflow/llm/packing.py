@@ -27,7 +27,7 @@ from .common import read_table
 
 END = 2  # the id that ends each document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KNOWN_WORDS = 800_000  # words kept with their ids in each Python worker
+_KNOWN_WORDS = 150_000  # words kept with their ids in each Python worker
 
 
 class _Words(dict):
@@ -199,7 +199,7 @@ def _packed(table: pa.Table, capacity: int) -> pa.Table:
 
 
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = 1024,
-                   keep_ids: bool = False, group_bytes: int = 32 << 20) -> DataFrame:
+                   keep_ids: bool = False, group_bytes: int = 8 << 20) -> DataFrame:
     """Each document's pieces with their place: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     With ``keep_ids``, ``ids`` holds the token ids of the piece.  ``vocabulary``

@@ -188,7 +188,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each signature with its set id; a set that a task meets again isn't repeated."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
         found, ids = [], []
         for text in batch["text"]:
             hashes = shingles(text.as_py())
