@@ -27,44 +27,17 @@ from .common import read_table
 
 END = 2  # the id that ends each document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KNOWN_WORDS = 150_000  # words kept with their ids in each Python worker
-
-
-class _Words(dict):
-    """The ids of words that follow a single space, as bytes; None for words that other white space touches."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        touched = not word or word[0].isspace() or word[-1].isspace()
-        self[word] = ids = None if touched else np.array(self._encode(f" {word}"), dtype="<u4").tobytes()
-        return ids
 
 
 class Encoder:
-    """Token ids of texts under a byte-level vocabulary; control strings in a text are ordinary text.
-
-    Words after single spaces are encoded once and looked up from then on: the
-    split pattern always cuts before a single space, so their ids don't depend
-    on what stands around them.  Texts with wider spaces are encoded whole.
-    """
+    """Token ids of texts under a byte-level vocabulary; control strings in a text are ordinary text."""
 
     def __init__(self, ranks: bytes):
-        self._encode = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
-            base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}).encode_ordinary
-        self._words = _Words(self._encode)
+        self._encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
 
     def __call__(self, text: str) -> np.ndarray:
-        first, *words = text.split(" ")
-        if first and not first[-1].isspace():
-            ids = list(map(self._words.__getitem__, words))
-            if None not in ids:
-                return np.frombuffer(np.array(self._encode(first), dtype="<u4").tobytes() + b"".join(ids), dtype="<u4")
-        return np.array(self._encode(text), dtype="<u4")
+        return np.array(self._encoding.encode_ordinary(text), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
