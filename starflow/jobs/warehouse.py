@@ -41,7 +41,7 @@ def create_table_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.create_table_as("Fact_summary1", summary)
     try:
         wh.create_table_as("Fact_summary1", summary)
-    except Exception:
+    except ValueError:
         pass
     else:
         raise AssertionError("a second creation of Fact_summary1 must fail")

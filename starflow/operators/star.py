@@ -61,10 +61,21 @@ def enrich(fact: DataFrame, dimensions: list[Dimension]) -> DataFrame:
     return out
 
 
+def _matches(fact: DataFrame, dim: Dimension, key_alias: str) -> Column:
+    """The join condition for joins that keep rows without a key.
+
+    A null key would send all of those rows to one task.  They are placed by a
+    hash of the whole row instead, which never counts as a match.
+    """
+    key = dim.fact_key_column()
+    place = F.hash(*fact.columns).try_cast(dim.df.select(dim.key).schema[0].dataType)
+    return (F.coalesce(key, place) == F.col(key_alias)) & key.isNotNull()
+
+
 def unmatched(fact: DataFrame, dim: Dimension) -> DataFrame:
     """Fact rows an inner join with ``dim`` would drop (null keys included)."""
     side = dim.df.select(F.col(dim.key).alias("_k"))
-    return fact.join(side, dim.fact_key_column() == F.col("_k"), "left_anti")
+    return fact.join(side, _matches(fact, dim, "_k"), "left_anti")
 
 
 def first_failing(fact: DataFrame, dimensions: list[Dimension], reason_col: str = "reason") -> DataFrame:
@@ -82,8 +93,7 @@ def first_failing(fact: DataFrame, dimensions: list[Dimension], reason_col: str
                 .withColumn(flag, F.lit(True)))
         if dim.broadcast:
             side = F.broadcast(side)
-        out = out.join(side, dim.fact_key_column() == F.col(f"_dim_{dim.name}_key"), "left") \
-                 .drop(f"_dim_{dim.name}_key")
+        out = out.join(side, _matches(fact, dim, f"_dim_{dim.name}_key"), "left").drop(f"_dim_{dim.name}_key")
         flags.append((dim.name, flag))
     reason = F.lit(None).cast("string")
     for name, flag in reversed(flags):

@@ -100,17 +100,21 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def table_locations(self, pattern: str = "*") -> dict[str, str]:
-        """Storage location of each stored table (name in lower case), from one catalog call."""
+    def _details(self, field: str, pattern: str = "*") -> dict[str, str]:
+        """A field of each stored table's catalog entry (name in lower case), from one catalog call."""
         rows = self.spark.sql(f"SHOW TABLE EXTENDED IN `{self.database}` LIKE {_quote(pattern)}") \
             .filter(~F.col("isTemporary")).select("tableName", "information").collect()
         found = {}
         for name, information in rows:
             for line in information.splitlines():
-                if line.startswith("Location:"):
+                if line.startswith(f"{field}:"):
                     found[name.lower()] = line.split(":", 1)[1].strip()
         return found
 
+    def table_locations(self, pattern: str = "*") -> dict[str, str]:
+        """Storage location of each stored table (name in lower case)."""
+        return self._details("Location", pattern)
+
     def table_location(self, name: str) -> str | None:
         return self.table_locations(name.lower()).get(name.lower())
 
@@ -120,13 +124,16 @@ class Warehouse:
         """Copy ``source`` into table ``name`` at ``path`` unless the table exists.
 
         Returns True when rows were written.  If the table is not in the catalog
-        but files already sit at ``path`` (a new session), they are registered
-        again rather than rewritten.
+        but a finished copy already sits at ``path`` (a new session), it is
+        registered again rather than rewritten.  Files without Spark's success
+        marker are an unfinished copy: they are left alone and this raises.
         """
         if self.has_table(name):
             return False
         path = path or self.table_path(name)
         if path_exists(self.spark, path):
+            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+                raise FileExistsError(f"{path} holds an unfinished copy of {name}; remove it or name another path")
             sql = f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {self.fmt}"
             if comment:
                 sql += f" COMMENT {_quote(comment)}"
@@ -234,15 +241,23 @@ def namespaces(spark: SparkSession) -> DataFrame:
 
 
 def fresh_warehouse(spark: SparkSession, database: str, location: str, **create_args) -> Warehouse:
-    """A new, empty namespace at ``location``.
+    """An empty namespace whose tables are stored at ``location``.
 
-    A namespace of that name left by an earlier run of this process is dropped
-    first; one created by anybody else is left alone and raises.
+    A namespace left by an earlier run, of this process or of one that gave it
+    the same comment, is taken over: its tables leave the catalog, and their
+    files stay for results that still read them.  One made by anybody else, or
+    one with tables whose files would go too, is left alone and raises.
     """
-    existing = Warehouse(spark, database, location)
-    if existing.exists():
-        old_location = existing.properties().get("Location", "")
-        if not is_own_path(old_location):
-            raise RuntimeError(f"namespace {database} exists and was not created by this job")
-        existing.drop()
-    return Warehouse(spark, database, location).create(**create_args)
+    wh = Warehouse(spark, database, location)
+    if not wh.exists():
+        return wh.create(**create_args)
+    known, comment = wh.properties(), create_args.get("comment")
+    if not is_own_path(known.get("Location", "")) and (not comment or known.get("Comment") != comment):
+        raise RuntimeError(f"namespace {database} exists and was not created by this job")
+    kinds = wh._details("Type")
+    if set(kinds.values()) - {"EXTERNAL"}:
+        raise RuntimeError(f"namespace {database} holds tables that can't be dropped without their files")
+    for name in kinds:
+        spark.sql(f"DROP TABLE {wh.qualified(name)}")
+    spark.sql(f"ALTER DATABASE {database} SET LOCATION {_quote(wh.location)}")
+    return wh

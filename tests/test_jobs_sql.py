@@ -39,6 +39,7 @@ JOBS = {
     "temp_view": (batch.temp_view, batch.TEMP_VIEW_SQL),
     "silver": (hot_path.silver_rows, hot_path.SILVER_SQL),
     "silver_rejects": (hot_path.rejected_rows, hot_path.SILVER_REJECTS_SQL),
+    "latest_report_silver": (hot_path.latest_report_silver, hot_path.LATEST_REPORT_SILVER_SQL),
     "gold_victim_counts": (hot_path.gold_victim_counts, hot_path.GOLD_VICTIM_COUNTS_SQL),
     "gold_area_victim_counts": (hot_path.gold_area_victim_counts, hot_path.GOLD_AREA_VICTIM_COUNTS_SQL),
     "create_table_as": (warehouse.create_table_as, warehouse.CREATE_TABLE_AS_SQL),
@@ -65,7 +66,7 @@ def test_job_matches_sql_on_small_tables(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["wide_fact_table", "silver_rejects", "count_by_entity", "unmatched_fact_keys",
                                   "typed_null_markers", "check_constraints", "gold_area_victim_counts",
-                                  "latest_incident_report", "incident_revisions"])
+                                  "latest_incident_report", "incident_revisions", "latest_report_silver"])
 def test_job_matches_sql_on_odd_tables(spark, name):
     from conftest import data_root
     odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \

@@ -39,3 +39,19 @@ def test_unmatched_and_first_failing(spark):
     assert sorted(r.id for r in unmatched(_fact(spark), people).collect()) == [2, 3, 5]
     got = {r.id: r.reason for r in first_failing(_fact(spark), [people, incident]).collect()}
     assert got == {1: None, 2: "person", 3: "person", 4: None, 5: "person", 6: "incident"}
+
+
+def test_rows_without_key_are_spread(spark):
+    facts = spark.range(8000).selectExpr("id", "if(id % 4 = 0, id, null) as key")
+    dim = Dimension("even", spark.range(0, 8000, 8).withColumnRenamed("id", "k"), "k", "key")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for kept in (unmatched(facts, dim), first_failing(facts, [dim]).where("reason is not null")):
+            sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 7000 and len(sizes) == 8 and max(sizes) < 1200
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

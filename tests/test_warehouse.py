@@ -7,7 +7,7 @@ import os
 import pytest
 
 from starflow.plans.warehouse import fresh_warehouse, namespaces
-from starflow.session import new_work_root, path_exists
+from starflow.session import local_path, new_work_root, path_exists
 
 
 @pytest.fixture()
@@ -37,6 +37,29 @@ def test_snapshot_if_absent_keeps_first_rows_and_comment(spark, wh):
     assert sorted(r.id for r in wh.table("people").collect()) == [1, 2]
 
 
+def test_unfinished_snapshot_is_not_registered(spark, wh):
+    path = f"{wh.location}/snap/half"
+    spark.range(3).write.parquet(path)
+    os.remove(f"{local_path(path)}/_SUCCESS")
+    with pytest.raises(FileExistsError):
+        wh.snapshot_if_absent("half", spark.range(5), path=path)
+    assert not wh.has_table("half")
+
+
+def test_next_run_takes_the_namespace_over_and_leaves_files(spark, wh, monkeypatch):
+    wh.overwrite("t", spark.range(3))
+    earlier = wh.table("t")
+    monkeypatch.setattr("starflow.session._RUN_TOKEN", "another-run")  # as if another process had made it
+    with pytest.raises(RuntimeError):
+        fresh_warehouse(spark, "test_wh", "/unused", comment="of another job")
+    again = fresh_warehouse(spark, "test_wh", new_work_root(spark, "next-run") + "/wh", comment="for tests")
+    assert again.table_names() == []
+    again.create_table_as("t", spark.range(2))
+    assert (again.table("t").count(), earlier.count()) == (2, 3)
+    again.drop()
+    assert earlier.count() == 3
+
+
 def test_create_table_as_fails_second_time_and_keeps_rows(spark, wh):
     df = spark.createDataFrame([(1,), (2,)], "id long")
     wh.create_table_as("t", df)
