@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans import facts
 from ..tables import FEED_COLUMNS, read_table
+from .sql_parts import KEYED_SQL
 
 DETAIL_COLUMNS = ["name", "age", "armed", "cause"]
 _OTHER_COLUMNS = [c for c in FEED_COLUMNS if c not in ("Incident_ID", "landed_at", "landed_file")]
@@ -113,3 +115,60 @@ FROM (SELECT lower(trim(law_enforcement_agency)) AS agency, count(*) AS reports,
                               AND population_facts_ID <> Incident_ID) AS other_area
       FROM incident_feed WHERE law_enforcement_agency IS NOT NULL GROUP BY 1)
 """
+
+
+# Fields that both a report and the warehouse hold, by the warehouse table that holds them.
+SHARED_FIELDS = {
+    "victim": ["name", "age", "gender", "race"],
+    "location": ["street_address", "city", "state"],
+    "incident_facts": ["law_enforcement_agency", "cause", "armed"],
+}
+
+
+def _field_values(rows: DataFrame, key: str, fields: list[str], *others: str) -> DataFrame:
+    """One row per field of each row that isn't missing: Incident_ID, field, value (trimmed, in lower case)."""
+    each = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.lower(F.trim(f)).alias("value")) for f in fields]))
+    return (rows.select(F.col(key).alias("Incident_ID"), each.alias("_each"), *others)
+            .select("Incident_ID", "_each.*", *others)
+            .filter(F.col("Incident_ID").isNotNull() & ~F.col("value").isin("", "unknown")))
+
+
+def warehouse_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that the latest reports give and the warehouse lacks or contradicts.
+
+    A field's reported value is the one landed last, missing ones (null, empty,
+    "unknown") left out; of several landed at once, the greatest.
+    """
+    fields = [f for table in SHARED_FIELDS.values() for f in table]
+    latest = (_field_values(read_table(spark, tables_dir, "incident_feed"), "Incident_ID", fields, "landed_at")
+              .groupBy("Incident_ID", "field").agg(F.max(F.struct("landed_at", "value")).alias("_last")))
+    sides = [(read_table(spark, tables_dir, "victim"), "victim_id", "victim"),
+             (read_table(spark, tables_dir, "location"), "location_id", "location"),
+             (facts.incident_facts(read_table(spark, tables_dir, "cause_lines")), "incident_ID", "incident_facts")]
+    person, place, incident = [_field_values(df, key, SHARED_FIELDS[table]) for df, key, table in sides]
+    held = person.unionByName(place).unionByName(incident).withColumnRenamed("value", "warehouse_value")
+    return (latest.join(held, ["Incident_ID", "field"], "left")
+            .filter(~F.col("warehouse_value").eqNullSafe(F.col("_last.value")))
+            .select("Incident_ID", "field", "warehouse_value", F.col("_last.value").alias("reported_value"),
+                    F.col("_last.landed_at").alias("reported_at")))
+
+
+def _field_values_sql(source: str, key: str, fields: list[str], others: str = "") -> str:
+    """The rows of ``_field_values`` in SQL."""
+    return " UNION ALL ".join(
+        f"SELECT {key} AS id, '{f}' AS field, lower(trim({f})) AS value{others} FROM {source} "
+        f"WHERE {key} IS NOT NULL AND lower(trim({f})) NOT IN ('', 'unknown')" for f in fields)
+
+
+WAREHOUSE_CORRECTIONS_SQL = f"""
+WITH c AS ({KEYED_SQL.format(table='cause_lines')}),
+reported AS ({_field_values_sql("incident_feed", "Incident_ID", sum(SHARED_FIELDS.values(), []), ", landed_at")}),
+latest AS (SELECT * FROM reported QUALIFY row_number() OVER (
+  PARTITION BY id, field ORDER BY landed_at DESC NULLS LAST, value DESC) = 1),
+held AS ({_field_values_sql("victim", "victim_id", SHARED_FIELDS["victim"])}
+  UNION ALL {_field_values_sql("location", "location_id", SHARED_FIELDS["location"])}
+  UNION ALL {_field_values_sql("c", "n", SHARED_FIELDS["incident_facts"])})
+SELECT l.id AS Incident_ID, l.field, h.value AS warehouse_value, l.value AS reported_value, l.landed_at AS reported_at
+FROM latest l LEFT JOIN held h ON h.id = l.id AND h.field = l.field
+WHERE h.value IS DISTINCT FROM l.value
+"""

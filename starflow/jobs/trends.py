@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import normalised_text
 from ..plans import facts
 from ..tables import read_table
+from .batch import WIDE_FACT_TABLE_SQL, wide_fact_table
 from .sql_parts import DATE_SQL, KEYED_SQL
 
 
@@ -84,3 +85,38 @@ def report_delay_quantiles_by_agency(spark: SparkSession, tables_dir: str,
     return (joined.groupBy("agency")
             .agg(F.count(F.lit(1)).alias("reports"), q.alias("_q"))
             .select("agency", "reports", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days")))
+
+
+RACE_GROUPS = {"white": "share_white", "black": "share_black", "hispanic/latino": "share_hispanic"}
+
+
+def race_disparity_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and racial group: its share of the dead against its mean share of the areas' people (percent).
+
+    Incidents of unknown race or without area shares are left out.  One
+    aggregation per state gives all groups, also those without a death.
+    """
+    race = F.lower(F.trim("race"))
+    rows = wide_fact_table(spark, tables_dir).filter((race != "unknown") & F.expr(
+        " and ".join(f"{share} is not null" for share in RACE_GROUPS.values())))
+    per_state = rows.groupBy(F.upper(F.trim("state")).alias("state")).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.array(*[F.struct(F.lit(group).alias("race_group"), F.count(F.when(race == group, 1)).alias("deaths"),
+                           F.avg(share).alias("population_share")) for group, share in RACE_GROUPS.items()]).alias("_groups"))
+    return (per_state.select("state", "incidents", F.explode("_groups").alias("_group")).select("state", "incidents", "_group.*")
+            .withColumn("death_share", 100 * F.col("deaths") / F.col("incidents"))
+            .select("state", "race_group", "incidents", "deaths", "death_share", "population_share",
+                    F.try_divide("death_share", "population_share").alias("ratio")))
+
+
+RACE_DISPARITY_BY_STATE_SQL = f"""
+WITH w AS (SELECT upper(trim(state)) AS state, lower(trim(race)) AS race, share_white, share_black, share_hispanic
+           FROM ({WIDE_FACT_TABLE_SQL})
+           WHERE lower(trim(race)) <> 'unknown' AND share_white IS NOT NULL AND share_black IS NOT NULL
+             AND share_hispanic IS NOT NULL),
+g AS ({" UNION ALL ".join(
+    f"SELECT state, '{group}' AS race_group, count(*) AS incidents, count(*) FILTER (WHERE race = '{group}') AS deaths, "
+    f"avg({share}) AS population_share FROM w GROUP BY state" for group, share in RACE_GROUPS.items())})
+SELECT state, race_group, incidents, deaths, 100.0 * deaths / incidents AS death_share, population_share,
+       CASE WHEN population_share <> 0 THEN 100.0 * deaths / incidents / population_share END AS ratio FROM g
+"""

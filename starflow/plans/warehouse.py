@@ -8,6 +8,8 @@ writer (``saveAsTable`` / ``insertInto``); catalog changes use Spark SQL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,6 +176,17 @@ class Warehouse:
             writer = writer.bucketBy(self._buckets(buckets), bucket_by).sortBy(bucket_by)
         writer.saveAsTable(self.qualified(name))
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Replace the table by ``df``, which may read the table itself.
+
+        The rows are written beside the old files before the catalog names
+        them, so that a run that fails leaves the old table whole.
+        """
+        path = f"{self.table_path(name)}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).save(path)
+        self.drop_table(name)
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.fmt} LOCATION {_quote(path)}")
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.format(self.fmt).mode("append").option("path", self.table_path(name)) \
             .saveAsTable(self.qualified(name))

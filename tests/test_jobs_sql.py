@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starflow.jobs import batch, corrections, hot_path, trends, warehouse
+from starflow.tables import read_table
 from oracle import assert_same_rows
 
 JOBS = {
@@ -54,6 +56,8 @@ JOBS = {
     "latest_incident_report": (corrections.latest_incident_report, corrections.LATEST_INCIDENT_REPORT_SQL),
     "incident_revisions": (corrections.incident_revisions, corrections.INCIDENT_REVISIONS_SQL),
     "area_link_mismatch": (corrections.area_link_mismatch, corrections.AREA_LINK_MISMATCH_SQL),
+    "warehouse_corrections": (corrections.warehouse_corrections, corrections.WAREHOUSE_CORRECTIONS_SQL),
+    "race_disparity_by_state": (trends.race_disparity_by_state, trends.RACE_DISPARITY_BY_STATE_SQL),
     "agency_month_trend": (trends.agency_month_trend, trends.AGENCY_MONTH_TREND_SQL),
 }
 
@@ -66,7 +70,8 @@ def test_job_matches_sql_on_small_tables(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["wide_fact_table", "silver_rejects", "count_by_entity", "unmatched_fact_keys",
                                   "typed_null_markers", "check_constraints", "gold_area_victim_counts",
-                                  "latest_incident_report", "incident_revisions", "latest_report_silver"])
+                                  "latest_incident_report", "incident_revisions", "latest_report_silver",
+                                  "warehouse_corrections", "race_disparity_by_state"])
 def test_job_matches_sql_on_odd_tables(spark, name):
     from conftest import data_root
     odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
@@ -82,3 +87,13 @@ def test_sorted_reports_are_in_order(spark, sf001):
     assert counts == sorted(counts, reverse=True)
     feed = batch.sort_by_hidden_column(spark, sf001)
     assert feed.columns == ["Incident_ID", "cause", "armed"]
+
+
+def test_later_reports_bring_the_stored_silver_up_to_date(spark, sf001):
+    feed = read_table(spark, sf001, "incident_feed")
+    wh = warehouse.open_warehouse(spark, purpose="two-deliveries")
+    dimensions = hot_path._dimensions(spark, sf001)
+    even = F.pmod(F.hash("landed_file"), F.lit(2)) == 0
+    hot_path.update_latest_silver(wh, feed.filter(even), dimensions)
+    hot_path.update_latest_silver(wh, feed.filter(~even), dimensions)
+    assert_same_rows(wh.table("latest_silver"), sf001, hot_path.LATEST_REPORT_SILVER_SQL)
