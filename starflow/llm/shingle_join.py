@@ -90,12 +90,14 @@ def shingles(text: str | bytes | None) -> np.ndarray:
     total = np.full(n, np.uint64(min(len(words), WORDS)))
     for k in range(min(WORDS, len(words))):
         total += words[k:k + n] * _TURN[k]
-    return np.unique(_mix(total))
+    found = np.sort(_mix(total))  # np.unique takes several times as long for sets of this size
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """True if 100 * intersection >= 80 * union, for two non-empty sorted sets."""
-    both = len(a) + len(b) - len(np.union1d(a, b))
+    together = np.sort(np.concatenate((a, b)))
+    both = np.count_nonzero(together[1:] == together[:-1])
     return both > 0 and 100 * both >= 80 * (len(a) + len(b) - both)
 
 
