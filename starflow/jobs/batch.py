@@ -255,9 +255,6 @@ def approx_distinct_victims_by_agency(spark: SparkSession, tables_dir: str) -> D
     distinct count as two aggregations: (agency, person) pairs are de-duplicated
     map-side and shuffled on both columns, so even an agency holding a third of
     all rows spreads over many tasks; then the pairs are counted per agency.
-    A HyperLogLog sketch (``approx_count_distinct``) would skip that shuffle,
-    but Spark's sketch has no exact mode for small groups: two persons whose
-    hashes share a register count as one, a 50% error in a group of two.
     """
     feed = _read(spark, tables_dir, "incident_feed")
     agency = normalised_text("law_enforcement_agency")
