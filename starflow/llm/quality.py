@@ -58,15 +58,24 @@ def normal_line(line: Column) -> Column:
 
 
 def shared_lines(documents: DataFrame, host: str = "source", max_documents: int = 20) -> DataFrame:
-    """Per host and text (``page``, a hash), the characters on lines that have to go, and their hashes."""
-    lines = F.array_distinct(F.transform(
-        F.split("text", "\n"), lambda line: F.struct(F.xxhash64(normal_line(line)).alias("hash"),
-                                                     F.length(line).alias("chars"))))
+    """Per host and text (``page``, a hash), the characters on lines that have to go, and their hashes.
+
+    Each occurrence of a line counts, as all of them go.  Copies of a text add
+    the same characters each, so their sum is divided by the number of copies:
+    how often the line is the first of its kind in a text.
+    """
+    def marked(lines: Column) -> Column:
+        return F.transform(lines, lambda line, i: line.withField(
+            "first", F.when(F.get(lines, i - 1)["hash"] == line["hash"], 0).otherwise(1)))
+
+    lines = let(F.sort_array(F.transform(
+        F.filter(F.split("text", "\n"), lambda line: line != ""),
+        lambda line: F.struct(F.xxhash64(normal_line(line)).alias("hash"), F.length(line).alias("chars")))), marked)
     each = stored(documents.where("text is not null")
                   .select(F.xxhash64(host, "text").alias("page"), F.col(host).alias("host"), F.explode(lines).alias("line"))
-                  .where("line.chars > 0")
                   .groupBy("page", F.xxhash64("host", "line.hash").alias("line")).agg(
-                      F.first("line.hash").alias("hash"), F.sum("line.chars").alias("chars")), "page-lines")
+                      F.first("line.hash").alias("hash"), F.expr("sum(line.chars) div sum(line.first)").alias("chars")),
+                  "page-lines")
     frequent = each.groupBy("line").agg(F.count("*").alias("pages"), F.min("page").alias("keeper")).where(
         F.col("pages") > max_documents)
     return each.join(frequent, "line").where("page <> keeper").groupBy("page").agg(

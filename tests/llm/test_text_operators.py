@@ -74,6 +74,22 @@ def test_quality_measures_and_shared_lines(spark):
     assert judge_quality(frame.limit(0)).count() == 0
 
 
+def test_shared_characters_are_those_of_one_text(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    licence = "free to share"
+    copied = "\n".join([licence, *(" ".join(x + y + z for z in letters[:6]) for x in letters[:5] for y in letters[:5])])
+    short = [f"{x * 9} one two three four five six seven eight nine ten" for x in letters[:9]]
+    texts = [copied] * 40 + [f"{licence}\n{x}\n{licence}!\n{licence}\n{licence}\n\n{licence}" for x in short]
+    rows = judge_quality(spark.createDataFrame([(i, t, None, "host") for i, t in enumerate(texts)], DOCS), max_documents=4).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        lost = [x for x in texts[r.doc_id].split("\n") if x.startswith(licence)] if licence not in r.clean_text else []
+        assert r.shared_chars == sum(map(len, lost))
+        assert r.kept == (not r.base_failed and r.shared_chars <= len(texts[r.doc_id]) / 2)
+    assert all(r.kept for r in rows if r.doc_id < 40)
+    assert sum(r.shared_chars > 0 for r in rows if r.doc_id >= 40) >= 8
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the of and to in that with was for on", "de": "der die und das nicht mit ist ein von zu"}
     rows = [(i, " ".join(words[lang].split()[(i * k) % 10] for k in range(1, 12)), lang, "s") for i in range(160)
