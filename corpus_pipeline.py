@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm.common import read_table, stored
+from starflow.llm.common import read_table, stored, with_place
 from starflow.llm.language_id import identify_languages
 from starflow.llm.mixing import mix_sources
 from starflow.llm.packing import pack_documents
@@ -52,8 +52,11 @@ def mixed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFra
 
 
 def packed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids and places in sequences of 1,024 tokens."""
-    return pack_documents(documents, keep_ids=True)
+    """The pieces of all documents with their token ids and places in sequences of 1,024 tokens.
+
+    Sequences are numbered in the stored order of the documents, which is that of the source mix.
+    """
+    return pack_documents(with_place(documents), keep_ids=True, order_by="place")
 
 
 STAGES = [

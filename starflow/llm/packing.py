@@ -1,10 +1,10 @@
 """Packing documents into sequences of a fixed number of tokens.
 
-Only documents longer than a sequence are cut.  Pieces are dealt out to groups
-of bounded size, and each group is packed by itself: a best-fit start, then a
-local search that moves and exchanges pieces between bins that aren't full.
-Each step makes the sum of squared fills larger, which drains the emptiest
-bins until they can go.
+Only documents longer than a sequence are cut.  Neighbouring documents form
+groups of bounded size, so that sequences follow the order of the documents.
+Each group is packed by itself: a best-fit start, then a local search that
+moves and exchanges pieces between bins that aren't full.  Each step makes the
+sum of squared fills larger, which drains the emptiest bins until they can go.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import read_table, with_place
 
 END = 2  # the id that ends each document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,49 +130,64 @@ def _exchange(n: int, room: int, others: list[int], size: list[int]) -> list[int
     return min(options, key=lambda o: o[1])[0] if options else None
 
 
-def _pieces(ranks, n_groups: int, capacity: int, keep_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sequences(ranks, capacity: int, keep_ids: bool, group_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packs the documents at hand in turn, a group whenever enough text has come."""
         encode = _encoder(ranks.value)
-        deal = TaskContext.get().partitionId() * 7919
+        first = TaskContext.get().partitionId() << 32
+        group, size = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):  # few texts at a time, as their ids take more memory
-                rows, ids_of = [], []
                 part = batch.slice(at, 256)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    ids = np.append(encode(text.as_py() or ""), np.array(END, "<u4"))
-                    for k, (start, length) in enumerate(cut(len(ids), capacity)):
-                        piece = ids[start:start + length]
-                        rows.append((deal % n_groups, doc_id, k, start, length, zlib.crc32(piece.tobytes())))
-                        ids_of.append(piece)
-                        deal += 1
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), part.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-                names = ["group", "doc_id", "piece", "start", "length", "ids_crc32"]
-                if keep_ids:
-                    ends = np.cumsum([0, *map(len, ids_of)], dtype=np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids_of).astype(np.int32))))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names)
-    return pieces
-
-
-def _packed(table: pa.Table, capacity: int) -> pa.Table:
-    """The pieces of one group in the order of their sequences, with sequence_id and offset."""
+                group.append(_pieces(part, encode, capacity, keep_ids))
+                size += part["text"].nbytes
+                if size >= 2 * group_bytes:
+                    table, first = _packed(pa.Table.from_batches(group), capacity, first)
+                    yield from table.to_batches()
+                    group, size = [], 0
+        if group:
+            yield from _packed(pa.Table.from_batches(group), capacity, first)[0].to_batches()
+    return sequences
+
+
+def _pieces(part: pa.RecordBatch, encode: Encoder, capacity: int, keep_ids: bool) -> pa.RecordBatch:
+    rows, ids_of = [], []
+    for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
+        ids = np.append(encode(text.as_py() or ""), np.array(END, "<u4"))
+        for k, (start, length) in enumerate(cut(len(ids), capacity)):
+            piece = ids[start:start + length]
+            rows.append((doc_id, k, start, length, zlib.crc32(piece.tobytes())))
+            ids_of.append(piece)
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
+        part.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if keep_ids:
+        ends = np.cumsum([0, *map(len, ids_of)], dtype=np.int32)
+        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids_of).astype(np.int32))))
+        names.append("ids")
+    return pa.RecordBatch.from_arrays(columns, names)
+
+
+def _packed(table: pa.Table, capacity: int, first_id: int) -> tuple[pa.Table, int]:
+    """The pieces of one group with sequence_id and offset, and the next free id.
+
+    Sequences stand in the order of their longest pieces.
+    """
     lengths = table["length"].to_numpy()
-    bins = improve(best_fit(lengths, capacity), lengths, capacity)
+    size = lengths.tolist()
+    bins = sorted(improve(best_fit(lengths, capacity), lengths, capacity), key=lambda b: max(b, key=lambda i: (size[i], -i)))
     order = np.fromiter(itertools.chain.from_iterable(bins), dtype=np.int64, count=len(lengths))
     bin_of = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
     ends = np.cumsum(lengths[order])
     starts = ends - lengths[order]
     first = np.concatenate(([0], np.cumsum([len(b) for b in bins])[:-1]))
-    group = table["group"][0].as_py()
-    return (table.take(pa.array(order)).drop_columns("group")
-            .append_column("sequence_id", pa.array((np.int64(group) << 32) + bin_of))
-            .append_column("offset", pa.array(starts - starts[first][bin_of])))
+    return (table.take(pa.array(order))
+            .append_column("sequence_id", pa.array(first_id + bin_of))
+            .append_column("offset", pa.array(starts - starts[first][bin_of]))), first_id + len(bins)
 
 
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = 1024,
-                   keep_ids: bool = False, group_bytes: int = 8 << 20) -> DataFrame:
+                   keep_ids: bool = False, group_bytes: int = 8 << 20, order_by: str | None = None) -> DataFrame:
     """Each document's pieces with their place: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     With ``keep_ids``, ``ids`` holds the token ids of the piece.  ``vocabulary``
@@ -181,21 +196,23 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
 
     A null or empty text is the end id alone.  Repeated rows are packed each,
     null ids too; other columns are ignored; an empty table gives an empty
-    result.  Groups get about ``group_bytes`` of text each, dealt out in turn,
-    so that no id or source makes one larger.
+    result.  Groups are runs of documents in the order of ``order_by``, a column
+    of unique values, or else as Spark reads them; sequence ids follow this
+    order from group to group.  A group has about ``group_bytes`` of text, and
+    ends at twice that much where documents are long.
     """
     spark = documents.sparkSession
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
-    source = documents.select("doc_id", "text")
+    place = F.col(order_by) if order_by else F.monotonically_increasing_id()
+    source = documents.select("doc_id", "text", place.alias("place"))
     n_groups = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes + 1
     kind = source.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    pieces = source.mapInArrow(_pieces(ranks, n_groups, capacity, keep_ids), f"group long, {columns}")
-    return pieces.groupBy("group").applyInArrow(lambda table: _packed(table, capacity),
-                                                f"{columns}, sequence_id long, offset long")
+    return source.repartitionByRange(n_groups, "place").sortWithinPartitions("place").mapInArrow(
+        _sequences(ranks, capacity, keep_ids, group_bytes), f"{columns}, sequence_id long, offset long")
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in sequences of at most 1,024 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    return pack_documents(with_place(read_table(spark, tables_dir, "documents")), order_by="place")

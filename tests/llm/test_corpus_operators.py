@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starflow.llm.common import connected_components
+import corpus_pipeline
+from starflow.llm.common import connected_components, stored
 from starflow.llm.mixing import fair_pattern, mix_sources
 from starflow.llm.packing import END, Encoder, best_fit, cut, improve, pack_documents
 from starflow.llm.sharding import shard_by_bytes
@@ -151,6 +152,22 @@ def test_packing_is_whole_and_tight(spark):
     assert pack_documents(frame.limit(0)).count() == 0
 
 
+def test_sequences_follow_the_stored_order(spark):
+    rows = [(i, "word " * (i * 37 % 900), None, None) for i in range(1200)]
+    frame = stored(spark.createDataFrame(rows, DOCS).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id"), "test-order")
+    got = corpus_pipeline.packed(spark, frame, "").select("doc_id", "length", "sequence_id").collect()
+    longest = {}
+    for r in got:
+        longest[r.sequence_id] = max(longest.get(r.sequence_id, (0, 0)), (r.length, -r.doc_id))
+    order = [-longest[s][1] for s in sorted(longest)]
+    assert order == sorted(order)
+    groups: dict[int, list[int]] = {}
+    for r in pack_documents(frame, group_bytes=200_000, order_by="doc_id").collect():
+        groups.setdefault(r.sequence_id >> 32, []).append(r.doc_id)
+    runs = [sorted(groups[g]) for g in sorted(groups)]
+    assert len(runs) > 5 and [i for run in runs for i in run] == list(range(1200))
+
+
 def test_an_exchange_empties_a_bin():
     lengths = np.array([3, 6, 2, 8])  # 3 fits nowhere, but changes places with 2, which then does
     better = improve([[0], [1, 2], [3]], lengths, 10)
