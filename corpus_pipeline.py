@@ -24,12 +24,16 @@ def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id.
+    """One row of each group of near copies, the one with the smallest id.
 
-    Of rows that share this id, one stays for each different text.
+    Rows are told apart by their places, as ids may repeat or be null; a row
+    without an id stays only where no other of its group has one.
     """
-    away = shingle_groups(documents).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(away, "doc_id", "left_anti").select(documents.columns)
+    rows = with_place(documents)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    away = shingle_groups(rows.select(row.alias("doc_id"), "text")).where(
+        "doc_id.place <> component_id.place").select("doc_id.place")
+    return rows.join(away, "place", "left_anti").select(documents.columns)
 
 
 def without_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -81,6 +81,14 @@ def test_shingle_groups_match_brute_force(spark):
     assert shingle_groups(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(30)) for w in ("a", "b", "c", "d"))
+    rows = [(5, one), (5, one), (3, one + " x"), (None, two), (None, two), (7, three), (7, one), (None, four), (9, four), (8, None), (8, None)]
+    frame = stored(spark.createDataFrame([(i, t, None, None) for i, t in rows], DOCS).repartition(3), "test-copies")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, frame, "").collect()]
+    assert sorted(got, key=str) == sorted([(3, one + " x"), (None, two), (7, three), (9, four), (8, None), (8, None)], key=str)
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(1)
     for n in [*range(1, 60), 100, 400, 3000] * 3:
