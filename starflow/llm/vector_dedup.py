@@ -1,14 +1,14 @@
-"""Near-duplicate vectors by sorted projections.
+"""Near-duplicate vectors by random hyperplanes.
 
-In each pass, every vector gets 64 random hyperplane bits.  Vectors are sorted
-by these bits, which puts similar ones close together, and compared with their
-neighbours in a window.  Verified pairs of all passes are united into groups.
-Inside a group, links are then counted exactly, in blocks of bounded size and
-without writing out pairs.
+In each pass, every vector gets a few random hyperplane bits, and all vectors
+with the same bits are compared, in blocks of bounded size.  Verified pairs of
+all passes are united into groups.  Inside a group, links are then counted
+exactly, in the same kind of blocks and without writing out pairs.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 
 from .common import connected_components, read_table, stored
 
-BITS = 64
-BLOCK = 2048  # vectors of a group that one task compares with as many others
+BLOCK = 2048  # vectors of a group or bucket that are compared with as many others at a time
 
 
-def passes_needed(n_vectors: int, threshold: float, window: int, miss: float = 0.001) -> int:
-    """Passes after which a pair at the threshold has been neighbours but for a chance of ``miss``.
+def bits_needed(n_vectors: int, bucket: int) -> int:
+    """Hyperplane bits that leave about ``bucket`` vectors together if they are evenly spread, and more where they aren't."""
+    return max(0, math.ceil(math.log2(max(1, n_vectors) / bucket)))
 
-    Two vectors meet in a window if they agree on about as many leading bits as
-    it takes to tell windows apart.
-    """
-    bits = max(0.0, math.log2(max(1, n_vectors) / window))
+
+def passes_needed(bits: int, threshold: float, miss: float = 0.001) -> int:
+    """Passes after which a pair at the threshold has agreed on all bits of one but for a chance of ``miss``."""
     meet = (1 - math.acos(threshold) / math.pi) ** bits
     return 1 if meet >= 1 - miss else math.ceil(math.log(miss) / math.log(1 - meet))
 
@@ -44,31 +43,43 @@ def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _keys(width: int, n_passes: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _buckets(width: int, n_passes: int, bits: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _unit_rows(batch["embedding"], width)
             for k in range(n_passes):
-                planes = np.random.default_rng((seed, k)).normal(size=(width, BITS))
-                bits = np.packbits(rows @ planes > 0, axis=1).view(">i8").ravel().astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), k, np.int32)), pa.array(bits), batch["node"], batch["embedding"]],
-                    ["pass", "key", "node", "embedding"])
-    return keys
-
-
-def _neighbours(width: int, threshold: float, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links from each vector to the first one of its group among the rows at hand."""
-        rows, nodes, turn = np.zeros((0, width)), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        for batch in batches:
-            rows = np.concatenate((rows, _unit_rows(batch["embedding"], width)))
-            nodes = np.concatenate((nodes, batch["node"].to_numpy()))
-            turn = np.concatenate((turn, batch["pass"].to_numpy()))
-            near = [(i, i + d) for d in range(1, min(window, len(rows) - 1) + 1)
-                    for i in [np.flatnonzero((np.einsum("ij,ij->i", rows[:-d], rows[d:]) >= threshold) & (turn[:-d] == turn[d:]))]]
-            low, high = (np.concatenate(x) for x in zip(*near)) if near else (np.zeros(0, int),) * 2
-            first = np.arange(len(rows))
+                planes = np.random.default_rng((seed, k)).normal(size=(width, bits))
+                bucket = (rows @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) + (k << 40)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), batch["node"]], ["bucket", "node"])
+    return buckets
+
+
+def _block_pairs(members: DataFrame, group: str) -> DataFrame:
+    """Each pair (i, j) of blocks of a group, i = j too, with the nodes of both; groups of one node are left out."""
+    blocks = members.groupBy(group).agg(F.count("*").alias("n")).where("n > 1").select(
+        group, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (members.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+            .select(group, "node", "block", other.alias("other"))
+            .select(group, "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+
+def _links(width: int, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links from each vector to the first one it leads to among the rows at hand, which are sorted by pair of blocks."""
+        rows, keys = np.zeros((0, width)), np.zeros((0, 5), np.int64)
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                rows = np.concatenate((rows, _unit_rows(batch["embedding"], width)))
+                keys = np.concatenate((keys, np.stack([batch[c].to_numpy() for c in ("bucket", "i", "j", "block", "node")], axis=1)))
+            ends = np.flatnonzero((keys[1:, :3] != keys[:-1, :3]).any(axis=1)) + 1
+            if batch is None:  # until then, the last pair of blocks may go on
+                ends = np.append(ends, len(rows))
+            if not len(ends) or not len(rows):
+                continue
+            near = [_near(rows[s:e], keys[s:e, 3], threshold) + s for s, e in itertools.pairwise([0, *ends])]
+            low, high = np.concatenate(near, axis=1)
+            first = np.arange(ends[-1])
             while True:  # the smallest row number spreads over each group
                 before = first.copy()
                 np.minimum.at(first, high, first[low])
@@ -76,10 +87,19 @@ def _neighbours(width: int, threshold: float, window: int) -> Callable[[Iterator
                 first = first[first]
                 if np.array_equal(first, before):
                     break
-            linked = np.flatnonzero(first != np.arange(len(rows)))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[first[linked]])], ["a", "b"])
-            rows, nodes, turn = rows[-window:], nodes[-window:], turn[-window:]
-    return neighbours
+            linked = np.flatnonzero(first != np.arange(len(first)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[linked, 4]), pa.array(keys[first[linked], 4])], ["a", "b"])
+            rows, keys = rows[ends[-1]:], keys[ends[-1]:]
+    return links
+
+
+def _near(rows: np.ndarray, block: np.ndarray, threshold: float) -> np.ndarray:
+    """Row numbers of the similar pairs between two blocks, or inside one, as two rows."""
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block != block.min())
+    if len(right):
+        i, j = np.nonzero(rows[left] @ rows[right].T >= threshold)
+        return np.stack((left[i], right[j]))
+    return np.stack(np.nonzero(np.triu(rows @ rows.T >= threshold, 1)))
 
 
 def _count_links(width: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
@@ -99,7 +119,7 @@ def _count_links(width: int, threshold: float) -> Callable[[pa.Table], pa.Table]
     return count
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, window: int = 64, seed: int = 0) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.95, bucket: int = 64, seed: int = 0) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of ``vectors`` (vec_id, embedding).
 
     Vectors link when their cosine is ``threshold`` or more.  ``component_id``
@@ -110,9 +130,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, window: int = 64,
     id is its own component and not kept.  Other columns are ignored; an empty
     table gives an empty result.
 
-    The number of passes follows from the number of vectors
-    (:func:`passes_needed`).  Neighbours that a partition's edge separates in
-    one pass meet in others.
+    The numbers of bits and passes follow from the number of vectors
+    (:func:`bits_needed`, :func:`passes_needed`), so that a pair is found but
+    for a small chance, however dense the vectors lie around it.  Dense places
+    make larger buckets, whose cost grows with the square of their size; equal
+    vectors are compared once.
     """
     each = stored(vectors.select("vec_id", "embedding").withColumn("node", F.monotonically_increasing_id()), "vectors")
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -121,19 +143,20 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, window: int = 64,
     kind = each.schema["embedding"].dataType.simpleString()
     width = width or 1
 
-    keyed = usable.mapInArrow(_keys(width, passes_needed(n, threshold, window), seed),
-                              f"pass int, key long, node long, embedding {kind}")
-    order = ["pass", "key", "node"]
-    links = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _neighbours(width, threshold, window), "a long, b long").distinct()
+    hashed = usable.select("node", F.xxhash64("embedding").alias("vector"))
+    firsts = stored(hashed.groupBy("vector").agg(F.min("node").alias("first")), "distinct-vectors")
+    copies = hashed.join(firsts, "vector").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    distinct = usable.join(firsts.select(F.col("first").alias("node")), "node", "left_semi")
+
+    bits = bits_needed(n, bucket)
+    keyed = stored(distinct.mapInArrow(_buckets(width, passes_needed(bits, threshold), bits, seed), "bucket long, node long"),
+                   "vector-buckets")
+    order = ["bucket", "i", "j"]
+    links = _block_pairs(keyed, "bucket").join(distinct, "node").repartition(*order).sortWithinPartitions(*order).mapInArrow(
+        _links(width, threshold), "a long, b long").unionByName(copies).distinct()
     groups = stored(connected_components(links), "vector-groups")
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    counted = (groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-               .select("component", "node", "block", other.alias("other"))
-               .select("component", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-               .join(usable, "node").groupBy("component", "i", "j")
+    counted = (_block_pairs(groups, "component").join(usable, "node").groupBy("component", "i", "j")
                .applyInArrow(_count_links(width, threshold), "node long, links long")
                .groupBy("node").agg(F.sum("links").alias("links")))
     named = groups.join(each.select("node", "vec_id"), "node")

@@ -116,6 +116,18 @@ def test_vector_links_match_brute_force(spark):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_links_inside_a_dense_topic_are_found(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    topic = unit(0.8 ** 0.5 * unit(rng.normal(size=64)) + 0.2 ** 0.5 * unit(rng.normal(size=(3000, 64))))
+    near = unit(topic[:150] + 0.31 * unit(rng.normal(size=(150, 64))))
+    vectors = np.concatenate([topic, near, rng.normal(size=(5000, 64))])
+    expected = (unit(vectors) @ unit(vectors).T >= 0.95).sum(axis=1) - 1
+    assert expected.sum() > 200
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in near_vectors(frame).collect()} == dict(enumerate(expected.tolist()))
+
+
 def test_mix_stays_within_a_block_of_the_weights(spark):
     units = {"a": 7, "b": 2, None: 1}
     slots = fair_pattern(units)
