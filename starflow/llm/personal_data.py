@@ -66,6 +66,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts that pass their check.
+
+    The form may take in words or numbers after an account, so shorter endings
+    are tried too; where none passes, an account may still start at a later word.
+    """
+    match = _IBAN.search(text)
+    while match:
+        start, end = match.span()
+        while len(account := text[start:end].replace(" ", "")) >= 12 and not mod97(account):
+            end = max(start, text.rfind(" ", start, end))
+        found = len(account) >= 12
+        if found:
+            yield start, end
+        match = _IBAN.search(text, end if found else start + 1)
+
+
 def _near(text: str, start: int, end: int, words: tuple[str, ...]) -> bool:
     around = (text[max(0, start - NEAR):start] + " " + text[end:end + NEAR]).lower()
     return any(re.search(rf"(?<!\w){re.escape(w)}(?!\w)", around) for w in words)
@@ -90,7 +107,7 @@ def find_spans(text: str | None, threshold: float = 0.5) -> list[tuple[str, int,
         for m in _PHONE.finditer(text):
             if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
                 spans.append(("phone", m.start(), m.end(), 1.0))
-        more = [("iban", m.start(), m.end(), 0.9) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        more = [("iban", s, e, 0.9) for s, e in _accounts(text)]
         for kind, form, words in (("local_phone", _LOCAL_PHONE, PHONE_WORDS), ("identity", _IDENTITY, IDENTITY_WORDS)):
             more += [(kind, m.start(), m.end(), 0.3 + 0.5 * _near(text, m.start(), m.end(), words))
                      for m in form.finditer(text)]

@@ -127,6 +127,10 @@ def test_personal_data_spans(spark):
         assert [f"{k}:{s}:{e}" for k, s, e, _ in find_spans(text)] == _plain_spans(text)
     assert mod97("GB82WEST12345698765432") and not mod97("GB83WEST12345698765432")
     assert [s[0] for s in find_spans("pay to GB82 WEST 1234 5698 7654 32 now")] == ["iban"]
+    account = "BE68 5390 0754 7034"  # the usual example of a Belgian account
+    for text in (f"{account} BIC", f"{account} EUR 2000", f"{account} PAYMENTS", f"AB12 3456 7891 {account}", account.replace(" ", "") + " BIC"):
+        assert redact_text(text) == text.replace(account, "[iban]").replace(account.replace(" ", ""), "[iban]")
+    assert redact_text(f"{account} {account} BIC") == "[iban] [iban] BIC"
     assert find_spans("part 555-123-4567") == [] and find_spans("phone 555-123-4567")[0][0] == "local_phone"
     assert redact_text("mail a@b.com now") == "mail [email] now" and redact_text(None) is None
     frame = spark.createDataFrame([(1, None), (None, "a@b.com"), (None, "a@b.com")], "doc_id long, text string")
