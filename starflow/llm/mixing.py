@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 
 from .common import numbered, read_table
 
-UNITS = 1000  # slots in the first pattern, about
+UNITS = 1000  # slots in the first pattern, at least about
+LEAST_UNITS = 8  # of the smallest weight, where that takes more slots
 
 
-def fair_pattern(units: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in one round of as many slots as there are units."""
+def fair_pattern(units: Mapping[str | None, int], blocks: Mapping[str | None, int] | None = None) -> dict[str | None, list[int]]:
+    """The slots of each source in one round of as many slots as there are units.
+
+    With ``blocks``, it ends before the first slot whose source has none left.
+    """
     total = sum(units.values())
     names = list(units)
     waiting = [(0, i, 0) for i in range(len(names))]  # release, source, block
@@ -37,6 +41,8 @@ def fair_pattern(units: Mapping[str | None, int]) -> dict[str | None, list[int]]
             _, i, k = heapq.heappop(waiting)
             heapq.heappush(ready, (-(-(k + 1) * total // units[names[i]]), i, k))
         _, i, k = heapq.heappop(ready)
+        if blocks and k == blocks[names[i]]:
+            break
         slots[names[i]].append(slot)
         heapq.heappush(waiting, ((k + 1) * total // units[names[i]], i, k + 1))
     return slots
@@ -60,10 +66,12 @@ def schedule(blocks: Mapping[str | None, int], units: Mapping[str | None, int])
     done = dict.fromkeys(left, 0)
     phases, start = [], 0
     while left:
-        pattern = fair_pattern({s: units[s] for s in left})
+        pattern = fair_pattern({s: units[s] for s in left}, left)
         total = sum(units[s] for s in left)
         slot_of = lambda s, k: k // units[s] * total + pattern[s][k % units[s]]
-        end = min(slot_of(s, n) for s, n in left.items())  # the first slot whose source has nothing left
+        end = sum(map(len, pattern.values()))  # the first slot whose source has nothing left
+        if end == total:
+            end = min(slot_of(s, n) for s, n in left.items())
         for s in list(left):
             sent = end // total * units[s] + sum(slot < end % total for slot in pattern[s])
             if sent:
@@ -79,8 +87,10 @@ def schedule(blocks: Mapping[str | None, int], units: Mapping[str | None, int])
 def tempered_units(counts: Mapping[str | None, int], power: float = 0.5) -> dict[str | None, int]:
     """Weights in units that follow the size of a source to a power, so that large sources don't drown small ones."""
     size = {s: n ** power for s, n in counts.items()}
-    total = sum(size.values())
-    return {s: max(1, round(UNITS * x / total)) for s, x in size.items()}
+    if not size:
+        return {}
+    scale = max(UNITS / sum(size.values()), LEAST_UNITS / min(size.values()))
+    return {s: round(scale * x) for s, x in size.items()}
 
 
 def mix_sources(documents: DataFrame, units: Mapping[str | None, int] | None = None, block_rows: int = 16,

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starflow.llm.common import connected_components, stored
-from starflow.llm.mixing import fair_pattern, mix_sources
+from starflow.llm.mixing import fair_pattern, mix_sources, schedule, tempered_units
 from starflow.llm.packing import END, Encoder, best_fit, cut, improve, pack_documents
 from starflow.llm.sharding import shard_by_bytes
 from starflow.llm.shingle_join import shingle_groups, shingles, signatures, similar
@@ -142,6 +142,18 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_weights_hold_for_thousands_of_sources():
+    counts = {"large": 10_000_000} | {f"s{i}": 6669 for i in range(2999)}
+    units = tempered_units(counts)
+    whole, roots = sum(units.values()), sum(n ** 0.5 for n in counts.values())
+    assert all(abs(units[s] / whole / (n ** 0.5 / roots) - 1) < 0.07 for s, n in counts.items())
+    blocks = {"a": 3, "b": 40, "c": 900}  # the first pattern ends early, the last one repeats
+    phases = schedule(blocks, {"a": 50, "b": 40, "c": 10})
+    slots = [p.first_slot + k // len(p.slots) * p.round_slots + p.slots[k % len(p.slots)]
+             for p in phases for k in range(p.end_block - p.first_block)]
+    assert sorted(slots) == list(range(943))
+
+
 def test_packing_is_whole_and_tight(spark):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
