@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import WHITE_SPACE, read_table, stored
+from .common import WHITE_SPACE, let, read_table, stored
 
 SPAN = 32  # runs of four words in a window; also the most windows in a packed string
 WORDS = SPAN + 3  # words in a window
@@ -78,25 +78,33 @@ def _repeated(texts: DataFrame) -> DataFrame:
         F.collect_list(F.struct("minimiser", "uses", "start", "windows")).alias("packets"))
 
     # A packet's words leave the text before the packets become rows, so no row carries a whole text along.
-    cut = texts.join(wanted, ROW).select(*ROW, "packets", words_of(F.col("text")).alias("words")).select(
-        *ROW, F.inline(F.transform("packets", lambda p: p.withField("packed", F.array_join(
-            F.slice("words", p["start"] + 1, p["windows"] + WORDS - 1), " ")))))
+    packed = let(words_of(F.col("text")), lambda words: F.transform("packets", lambda p: p.withField(
+        "packed", F.array_join(F.slice(words, p["start"] + 1, p["windows"] + WORDS - 1), " "))))
     # The packets of a very frequent minimiser are dealt over several crowds.
-    crowds = (F.col("uses") / CROWD).cast("int") + 1
-    buckets = cut.withColumn("crowds", crowds).withColumn(
+    buckets = texts.join(wanted, ROW).select(*ROW, F.inline(packed)).withColumn(
+        "crowds", (F.col("uses") / CROWD).cast("int") + 1).withColumn(
         "crowd", F.pmod(F.xxhash64("row", "start"), "crowds")).repartition("minimiser", "crowd")
-    prints = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), lambda at: F.struct(
-        at.alias("at"), F.xxhash64(F.slice("words", at + 1, WORDS)).alias("print"),
-        F.xxhash64(F.lit(1), F.slice("words", at + 1, WORDS)).alias("print2")))
-    windows = buckets.withColumn("words", F.split("packed", " ")).select(
-        *ROW, "minimiser", "crowds", "crowd", "start", F.inline(prints))
+
+    # All windows of equal strings are repeated; one of the strings is cut up for comparison with others.
+    alike = Window.partitionBy("minimiser", "crowd", "whole", "whole2").orderBy("row", "start")
+    strings = buckets.withColumn("whole", F.xxhash64("packed")).withColumn("whole2", F.xxhash64(F.lit(1), "packed"))
+    strings = strings.withColumn("copy", F.lag("start").over(alike).isNotNull()).withColumn(
+        "copied", F.col("copy") | F.lead("start").over(alike).isNotNull())
+    prints = let(F.transform(F.split("packed", " "), lambda w: F.xxhash64(w)), lambda ids: F.transform(
+        F.sequence(F.lit(0), F.col("windows") - 1), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.slice(ids, at + 1, WORDS)).alias("print"),
+            F.xxhash64(F.lit(1), F.slice(ids, at + 1, WORDS)).alias("print2"))))
+    none = F.array(F.struct(F.lit(0).alias("at"), F.col("whole").alias("print"), F.col("whole2").alias("print2")))
+    windows = strings.select(*ROW, "minimiser", "crowds", "crowd", "start", "windows", "copy", "copied", F.inline(
+        F.when(F.col("copy"), none).otherwise(prints)))
     equal = Window.partitionBy("minimiser", "crowd", "print", "print2").orderBy("row", "start", "at")
-    seen = windows.withColumn("first", F.lag("at").over(equal).isNull()).withColumn(
-        "again", ~F.col("first") | F.lead("at").over(equal).isNotNull())
+    seen = windows.withColumn("first", F.lag("at").over(equal).isNull() & ~F.col("copy")).withColumn(
+        "again", F.col("copied") | F.lag("at").over(equal).isNotNull() | F.lead("at").over(equal).isNotNull())
     # One window of each kind speaks for its crowd when crowds are compared.
     mark = lambda at: F.expr(f"shiftleft(1L, {at})")
     found = stored(seen.where("again or crowds > 1").groupBy(*ROW, "start").agg(
-        F.bit_or(F.when(F.col("again"), mark("at")).otherwise(F.lit(0))).alias("marks"),
+        F.bit_or(F.when(F.col("copied"), mark("windows") - 1).when(F.col("again"), mark("at")).otherwise(F.lit(0))
+                 ).alias("marks"),
         F.collect_list(F.when(F.col("first") & (F.col("crowds") > 1), F.struct("minimiser", "print", "print2", "at"))
                        ).alias("speakers")), "passage-windows")
     across = Window.partitionBy("minimiser", "print", "print2")
