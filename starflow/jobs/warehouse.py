@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import build, facts
+from ..plans import build, cold_path, facts
 from ..plans.warehouse import Warehouse, fresh_warehouse, namespaces
 from ..session import new_work_root
 from ..tables import read_table
 from .batch import JOIN_PERSON_LOCATION_SQL, WIDE_FACT_TABLE_SQL
-from .sql_parts import DATE_SQL, KEYED_SQL, integer_sql
+from .sql_parts import AREA_TYPED_SQL, DATE_SQL, KEYED_SQL, integer_sql
 
 DATABASE = "incidents"
 SCRATCH_DATABASE = "incidents_scratch"
@@ -87,6 +87,25 @@ def build_wide_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.store_wide_fact(wh, *[_read(spark, tables_dir, t) for t in names])
 
 
+def stored_incidents(wh: Warehouse) -> DataFrame:
+    """One row per incident number found in all four stored dimensions."""
+    areas = wh.table("population_facts").select(F.col("population_ID").alias("incident_ID"), "poverty_rate")
+    places = wh.table("location").select(F.col("location_id").alias("incident_ID"), "city", "state")
+    persons = wh.table("victim").select(F.col("victim_id").alias("incident_ID"), "name")
+    facts_ = wh.table("incident_facts").select("incident_ID", "cause", "armed")
+    return persons.join(places, "incident_ID").join(facts_, "incident_ID").join(areas, "incident_ID")
+
+
+def reopen_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the dimensions, end the session as far as the catalog goes, and read them from the warehouse reopened."""
+    loaded = open_warehouse(spark, purpose="reopen")
+    cold_path.load_dimensions_from_lines(loaded, *[_read(spark, tables_dir, t) for t in (
+        "victim", "location", "cause_lines", "area_lines")])
+    for name in loaded.table_names():  # external tables: the catalog forgets them, the files stay
+        spark.sql(f"DROP TABLE {loaded.qualified(name)}")
+    return stored_incidents(Warehouse(spark, DATABASE, loaded.location).open())
+
+
 def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns and types of the stored wide fact table."""
     build_wide_fact(spark, tables_dir)
@@ -159,6 +178,13 @@ FROM ({KEYED_SQL.format(table='date_lines')})
 
 BUILD_WIDE_FACT_SQL = WIDE_FACT_TABLE_SQL
 
+REOPEN_WAREHOUSE_SQL = f"""
+SELECT v.victim_id AS incident_ID, v.name, l.city, l.state, c.cause, c.armed, a.poverty_rate
+FROM victim v JOIN location l ON l.location_id = v.victim_id
+JOIN ({KEYED_SQL.format(table='cause_lines')}) c ON c.n = v.victim_id
+JOIN (SELECT n, {AREA_TYPED_SQL} FROM ({KEYED_SQL.format(table='area_lines')})) a ON a.n = v.victim_id
+"""
+
 DESCRIBE_TABLE_SQL = """
 SELECT CAST(position AS INTEGER) AS position, col_name, data_type FROM (VALUES
   (1, 'incident_ID', 'bigint'), (2, 'name', 'string'), (3, 'age', 'string'), (4, 'race', 'string'),

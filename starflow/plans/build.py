@@ -12,8 +12,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..operators.constraints import check_constraints
+from ..operators.keys import next_key
+from ..tables import FIRST_INCIDENT
 from . import facts
 from .warehouse import Warehouse
 
@@ -76,3 +79,33 @@ def store_wide_fact(wh: Warehouse, victim: DataFrame, location: DataFrame, cause
     wh.overwrite(VIOLATIONS_TABLE, base_violations(wh))
     wh.create_table_as(WIDE_FACT_TABLE, wide_fact_from_base(wh))
     return wh.table(WIDE_FACT_TABLE)
+
+
+def deliver_wide_fact(wh: Warehouse, cause_lines: DataFrame, area_lines: DataFrame, date_lines: DataFrame) -> int:
+    """Take the next delivery of landed lines, and add the facts it completes; returns the delivery's number.
+
+    ``victim`` and ``location`` are stored already.  The three line tables and
+    the wide fact are kept by delivery.  Keys go on after each table's highest.
+    An incident is new if any of its three lines is, so it lies at or above the
+    lowest new key, and one below it had all its lines before.  Only rows from
+    there on are read and joined.  Lines and facts become visible together.
+    """
+    sources = {"incident_facts": (facts.incident_facts, cause_lines, "incident_ID"),
+               "population_facts": (facts.population_facts, area_lines, "population_ID"),
+               "date": (facts.date_dimension, date_lines, "date_ID")}
+    listed = wh.listed.read()
+    number = 1 + max((int(n) for name in sources for n in listed.get(name, {}).get("parts", {})), default=0)
+    added, lines, starts = {}, {}, []
+    for name, (keyed, landed, key) in sources.items():
+        stored = wh.table(name) if number > 1 else None
+        starts.append(FIRST_INCIDENT if stored is None else next_key(stored, key, FIRST_INCIDENT))
+        added[name] = lines[name] = keyed(landed, starts[-1])
+        if stored is not None:
+            lines[name] = stored.drop("delivery").unionByName(added[name])
+    recent = lambda rows, key: rows.filter(F.col(key) >= min(starts))
+    persons = facts.summary_one(recent(wh.table("victim"), "victim_id"), recent(wh.table("location"), "location_id"))
+    events = facts.summary_two(recent(lines["incident_facts"], "incident_ID"),
+                               recent(lines["population_facts"], "population_ID"))
+    added[WIDE_FACT_TABLE] = facts.wide_fact(facts.complete_fact(persons, events), recent(lines["date"], "date_ID"))
+    wh.deliver(number, added)
+    return number

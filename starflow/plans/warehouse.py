@@ -1,25 +1,42 @@
 """The warehouse: one catalog namespace whose tables live under one location.
 
-Every table is stored as files at ``<location>/<table name in lower case>``
-and registered in the catalog with that path, so a new session can register
-the same files again instead of rewriting them.  Writes use the DataFrame
-writer (``saveAsTable`` / ``insertInto``); catalog changes use Spark SQL.
+Tables are files below the location, registered in the catalog with their
+path.  The warehouse also lists its finished tables in its own folder
+(:mod:`.table_list`), so that a later session can open it (:meth:`Warehouse.open`),
+replace tables and drop them.  Each stored version of a table has a folder of
+its own.  Dropping or replacing a table takes it off the list and out of the
+catalog; its files are deleted only by the run that wrote them, as readers of
+other sessions may still use them.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..session import delete_own_path, is_own_path, path_exists
+from ..session import delete_own_path, is_own_path, new_work_root, path_exists
+from .table_list import TableList
 
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def same_path(one: str | None, other: str) -> bool:
+    """Whether two spellings name one place; a catalog may write ``file:/a`` for ``/a``."""
+    plain = lambda path: re.sub(r"^file:/*", "/", path).rstrip("/")
+    return one is not None and plain(one) == plain(other)
+
+
+def _ddl(schema: StructType) -> str:
+    """Column names and types; nullability is left out, as files don't keep it."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 class Warehouse:
     """A namespace (database) of stored tables at ``location``.
 
@@ -32,6 +49,7 @@ class Warehouse:
         self.database = database
         self.location = location.rstrip("/")
         self.fmt = fmt
+        self.listed = TableList(spark, self.location)
 
     # ------------------------------------------------------------------ #
     # Namespace
@@ -49,6 +67,42 @@ class Warehouse:
         self.spark.sql(sql)
         return self
 
+    def open(self, **create_args) -> "Warehouse":
+        """Make the tables that an earlier session finished here known to this session's catalog.
+
+        Only catalog entries are made: nothing is loaded or written.  Tables
+        whose writing didn't finish aren't on the list and stay unknown.
+        Entries that already point to the listed files are left as they are, so
+        opening again changes nothing.  Raises where no warehouse is stored.
+        """
+        if not self.listed.exists():
+            raise FileNotFoundError(f"no warehouse is stored at {self.location}")
+        self.create(**create_args)
+        known = self.table_locations()
+        for name, entry in self.listed.read().items():
+            if same_path(known.get(name.lower()), entry["path"]):
+                continue
+            if name.lower() in known:
+                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            self._register(name, entry)
+        return self
+
+    def _register(self, name: str, entry: dict) -> None:
+        sql = f"CREATE TABLE {self.qualified(name)} ({entry['columns']}) USING {self.fmt}"
+        if "parts" in entry:
+            sql += " PARTITIONED BY (delivery)"
+        if "buckets" in entry:
+            column, number = entry["buckets"]
+            sql += f" CLUSTERED BY ({column}) SORTED BY ({column}) INTO {number} BUCKETS"
+        if entry.get("comment"):
+            sql += f" COMMENT {_quote(entry['comment'])}"
+        self.spark.sql(sql + f" LOCATION {_quote(entry['path'])}")
+        for number, path in entry.get("parts", {}).items():
+            self._register_part(name, number, path)
+
+    def _register_part(self, name: str, number: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD PARTITION (delivery = {number}) LOCATION {_quote(path)}")
+
     def exists(self) -> bool:
         return self.spark.catalog.databaseExists(self.database)
 
@@ -64,14 +118,18 @@ class Warehouse:
     def drop(self) -> None:
         """Drop the namespace with its tables and their files; no error when it is gone.
 
-        Only files below folders this process created are deleted.
+        Only files that this run wrote are deleted; others are no longer listed.
         """
+        if self.listed.read():
+            self.listed.change({name: None for name in self.listed.read()})
         if not self.exists():
             return
         locations = list(self.table_locations().values())
         db_location = self.properties().get("Location", self.location)
         if self.spark.catalog.currentDatabase() == self.database:
             self.spark.catalog.setCurrentDatabase("default")
+        if not is_own_path(db_location):  # some catalogs delete the folder with the namespace
+            self.spark.sql(f"ALTER DATABASE {self.database} SET LOCATION {_quote(new_work_root(self.spark, 'dropped'))}")
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
         for path in [*locations, db_location]:
             if is_own_path(path) and path_exists(self.spark, path):
@@ -132,6 +190,10 @@ class Warehouse:
         """
         if self.has_table(name):
             return False
+        listed = self.listed.read().get(name.lower())
+        if listed:
+            self._register(name, listed)
+            return False
         path = path or self.table_path(name)
         if path_exists(self.spark, path):
             if not path_exists(self.spark, f"{path}/_SUCCESS"):
@@ -147,8 +209,18 @@ class Warehouse:
         writer.saveAsTable(self.qualified(name))
         if comment:
             self.set_comment(name, comment)
+        self._list(name, path, bucket_by, buckets, comment)
         return True
 
+    def _list(self, name: str, path: str, bucket_by: str | None = None, buckets: int | None = None,
+              comment: str | None = None) -> None:
+        entry = {"path": path, "columns": _ddl(self.table(name).schema)}
+        if bucket_by:
+            entry["buckets"] = [bucket_by, self._buckets(buckets)]
+        if comment:
+            entry["comment"] = comment
+        self.listed.change({name.lower(): entry})
+
     def set_comment(self, name: str, comment: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('comment' = {_quote(comment)})")
 
@@ -161,31 +233,54 @@ class Warehouse:
         """Materialise ``df`` as a new table; raises when the table already exists."""
         if self.has_table(name):
             raise ValueError(f"table {self.qualified(name)} already exists")
-        df.write.format(self.fmt).mode("errorifexists").option("path", self.table_path(name)) \
-            .saveAsTable(self.qualified(name))
+        self.overwrite(name, df)
 
     def overwrite(self, name: str, df: DataFrame, bucket_by: str | None = None,
                   buckets: int | None = None) -> None:
-        """Replace the table's contents with ``df`` (creating the table if needed).
+        """Replace the table's contents with ``df`` (creating the table if needed), which may read the table itself.
 
-        With ``bucket_by`` the files are hash-bucketed on that key, so later joins
-        on it with tables bucketed the same way need no shuffle.
+        The rows are written beside the old files before the catalog names
+        them, so a run that fails leaves the old table whole.  With
+        ``bucket_by`` the files are hash-bucketed on that key, so later joins on
+        it with tables bucketed the same way need no shuffle.
         """
-        writer = df.write.format(self.fmt).mode("overwrite").option("path", self.table_path(name))
+        version = uuid.uuid4().hex[:8]
+        path, staged = f"{self.table_path(name)}/{version}", f"{name}_{version}"
+        writer = df.write.format(self.fmt).mode("errorifexists").option("path", path)
         if bucket_by:
             writer = writer.bucketBy(self._buckets(buckets), bucket_by).sortBy(bucket_by)
-        writer.saveAsTable(self.qualified(name))
+        writer.saveAsTable(self.qualified(staged))
+        self.drop_table(name, listed=False)
+        self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {self.qualified(name)}")
+        self._list(name, path, bucket_by, buckets)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace the table by ``df``, which may read the table itself.
+        """Replace the table by ``df``, which may read the table itself."""
+        self.overwrite(name, df)
 
-        The rows are written beside the old files before the catalog names
-        them, so that a run that fails leaves the old table whole.
+    def deliver(self, number: int, rows: dict[str, DataFrame]) -> None:
+        """Add ``rows`` to tables kept by delivery, all together.
+
+        Each table has a partition column ``delivery``, whose parts have
+        folders of their own, so earlier deliveries' files stay as they are.
+        The tables show the new parts once all are written.  After a failure,
+        the same call starts over; a delivery that is already there raises.
         """
-        path = f"{self.table_path(name)}-{uuid.uuid4().hex[:8]}"
-        df.write.format(self.fmt).save(path)
-        self.drop_table(name)
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.fmt} LOCATION {_quote(path)}")
+        listed, changed = self.listed.read(), {}
+        for name, df in rows.items():
+            entry = listed.get(name.lower()) or {"path": self.table_path(name), "parts": {},
+                                         "columns": f"{_ddl(df.schema)}, delivery int"}
+            if str(number) in entry["parts"]:
+                raise ValueError(f"delivery {number} of {self.qualified(name)} is already stored")
+            part = f"{entry['path']}/{number}-{uuid.uuid4().hex[:8]}"
+            df.write.format(self.fmt).save(part)
+            changed[name.lower()] = {**entry, "parts": {**entry["parts"], str(number): part}}
+        self.listed.change(changed)
+        for name, entry in changed.items():
+            if self.has_table(name):
+                self._register_part(name, str(number), entry["parts"][str(number)])
+            else:
+                self._register(name, entry)
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.format(self.fmt).mode("append").option("path", self.table_path(name)) \
@@ -203,12 +298,31 @@ class Warehouse:
         self.spark.sql(sql + f" LOCATION {_quote(self.table_path(name))}")
 
     def insert(self, name: str, df: DataFrame, overwrite: bool = False) -> None:
-        """Insert ``df`` into a declared table, matching columns by name."""
-        columns = self.table(name).columns
-        df.select(*columns).write.insertInto(self.qualified(name), overwrite=overwrite)
+        """Insert ``df`` into a declared table, matching columns by name.
 
-    def drop_table(self, name: str) -> None:
-        """Drop a table and its stored files; no error when it does not exist."""
+        Overwriting a table that an earlier session wrote makes a new version of it.
+        """
+        rows, bucketed = df.select(*self.table(name).columns), self._bucketing(name)
+        if overwrite and not is_own_path(self.table_location(name) or ""):
+            typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.table(name).schema.fields]
+            return self.overwrite(name, rows.select(*typed), *bucketed)
+        rows.write.insertInto(self.qualified(name), overwrite=overwrite)
+        self._list(name, self.table_location(name), *bucketed)
+
+    def _bucketing(self, name: str) -> tuple[str | None, int | None]:
+        """The column a table is bucketed by and its number of buckets."""
+        found = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()}
+        column = found.get("Bucket Columns", "").strip("[]`")
+        return (column, int(found["Num Buckets"])) if column else (None, None)
+
+    def drop_table(self, name: str, listed: bool = True) -> None:
+        """Drop a table; no error when it does not exist.
+
+        Its files go too if this run wrote them.  Otherwise they stay, no longer
+        listed, and the name is free for a new table all the same.
+        """
+        if listed and name.lower() in self.listed.read():
+            self.listed.change({name.lower(): None})
         if not self.has_table(name):
             return
         location = self.table_location(name)

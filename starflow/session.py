@@ -120,6 +120,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file as a whole or not at all; False if ``path`` exists."""
+    if path_exists(spark, path):
+        return False
+    folder, name = path.rsplit("/", 1)
+    unfinished = f"{folder}/.{name}-{uuid.uuid4().hex[:8]}"
+    write_text(spark, unfinished, text)
+    fs, source = _fs_and_path(spark, unfinished)
+    return bool(fs.rename(source, _fs_and_path(spark, path)[1]))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)

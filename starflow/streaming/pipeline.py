@@ -11,12 +11,18 @@
 * **gold** reports are batch reads of the committed silver table; the
   per-person counts can also be kept current by a stateful stream.
 
-Every stage writes to an external table with its own checkpoint under the
-warehouse location; a full refresh removes exactly those and runs again.
+Every stage writes to an external table with its own checkpoint, all in one
+folder, the pipeline's home.  A full refresh moves to a new home and runs again.
+
+When persons or places arrive late, a replay tries the quarantined records
+again.  Its result is one folder with the state of every record ever rejected;
+a record counts as silver or as rejected by what that folder says, so moving
+records from one to the other is a single step.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +33,9 @@ from pyspark.sql.types import StructType
 from ..functions.cleaning import cast_bigint
 from ..operators import reports
 from ..operators.star import Dimension, enrich, first_failing
-from ..plans.warehouse import Warehouse
-from ..session import delete_own_path, path_exists
+from ..plans.table_list import TableList
+from ..plans.warehouse import Warehouse, same_path
+from ..session import delete_own_path, is_own_path, path_exists
 from ..tables import FEED_COLUMNS, FEED_DDL
 from .landing import read_landing, with_lineage
 from .schema import resolve_schema
@@ -158,16 +165,37 @@ class HotPath:
             self.warehouse = Warehouse(self.spark, self.warehouse.database, self.warehouse.location,
                                        self.warehouse.fmt)
 
+        self._state = TableList(self.spark, f"{self.warehouse.location}/_hot_path")
+
     # -------------------------------------------------------------- paths
+    def home(self) -> str:
+        """The folder of the stages' tables and checkpoints; each full refresh takes a new one."""
+        return self._state.read().get("home", {}).get("path", self.warehouse.location)
+
     def checkpoint(self, stage: str) -> str:
-        return f"{self.warehouse.location}/_checkpoints/{stage}"
+        return f"{self.home()}/_checkpoints/{stage}"
 
     @property
     def schema_location(self) -> str:
-        return f"{self.warehouse.location}/_schemas/bronze"
+        return f"{self.home()}/_schemas/bronze"
 
     def gold_counts_path(self) -> str:
-        return f"{self.warehouse.location}/{self.gold_counts_table.lower()}"
+        return f"{self.home()}/{self.gold_counts_table.lower()}"
+
+    def _stage_path(self, table: str) -> str:
+        """Where a stage's table is stored; the catalog forgets an entry from before a refresh."""
+        path = f"{self.home()}/{table.lower()}"
+        known = self.warehouse.table_location(table)
+        if known and not same_path(known, path):
+            self.spark.sql(f"DROP TABLE {self.warehouse.qualified(table)}")
+            known = None
+        if not known and path_exists(self.spark, f"{path}/_spark_metadata"):  # written by an earlier session
+            self.spark.catalog.createTable(self.warehouse.qualified(table), path=path, source=self.warehouse.fmt)
+        return path
+
+    def _stored(self, table: str) -> DataFrame:
+        self._stage_path(table)
+        return self.warehouse.table(table, refresh=True)
 
     # -------------------------------------------------------------- bronze
     def landing_schema(self) -> StructType:
@@ -195,7 +223,7 @@ class HotPath:
         """Append newly landed records to bronze (waiting until committed unless continuous)."""
         return self._finish(append_to_table(
             self.bronze_stream(), self.warehouse.qualified(self.bronze_table),
-            self.warehouse.table_path(self.bronze_table), self.checkpoint("bronze"),
+            self._stage_path(self.bronze_table), self.checkpoint("bronze"),
             processing_time=self.processing_time))
 
     # -------------------------------------------------------------- silver
@@ -217,7 +245,7 @@ class HotPath:
         """Enrich bronze rows not yet taken and append them to silver."""
         return self._finish(append_to_table(
             self.silver_stream(), self.warehouse.qualified(self.silver_table),
-            self.warehouse.table_path(self.silver_table), self.checkpoint("silver"),
+            self._stage_path(self.silver_table), self.checkpoint("silver"),
             processing_time=self.processing_time))
 
     def run_rejects(self) -> StreamingQuery:
@@ -225,21 +253,75 @@ class HotPath:
         rejects = reject_records(self.bronze_changes().select(*FEED_COLUMNS), silver_dimensions(self.warehouse))
         return self._finish(append_to_table(
             rejects, self.warehouse.qualified(self.rejects_table),
-            self.warehouse.table_path(self.rejects_table), self.checkpoint("rejects"),
+            self._stage_path(self.rejects_table), self.checkpoint("rejects"),
             processing_time=self.processing_time))
 
     # -------------------------------------------------------------- gold
     def bronze(self) -> DataFrame:
         """The committed bronze rows."""
-        return self.warehouse.table(self.bronze_table, refresh=True)
+        return self._stored(self.bronze_table)
 
     def silver(self) -> DataFrame:
-        """The committed silver rows."""
-        return self.warehouse.table(self.silver_table, refresh=True)
+        """The committed silver rows, with those that replays moved there."""
+        streamed, replayed = self._stored(self.silver_table), self.replayed()
+        if replayed is None:
+            return streamed
+        return streamed.unionByName(replayed.filter("reason IS NULL").select("silver.*"))
 
     def rejects(self) -> DataFrame:
-        """The committed quarantined rows."""
-        return self.warehouse.table(self.rejects_table, refresh=True)
+        """The quarantined rows, with the reason that the latest try gave."""
+        replayed = self.replayed()
+        waiting = self._new_rejects(replayed).select(*FEED_COLUMNS, F.col("first_reason").alias("reason"))
+        if replayed is None:
+            return waiting
+        return waiting.unionByName(replayed.filter("reason IS NOT NULL").select("record.*", "reason"))
+
+    # -------------------------------------------------------------- replay
+    def replayed(self) -> DataFrame | None:
+        """The state of all records that replays have tried, or None before the first one.
+
+        Has ``record`` (as landed), ``first_reason``, ``reason`` (null once it is
+        silver), ``silver`` (its silver row) and ``rejects_file``.
+        """
+        state = self._state.read().get("replayed")
+        return self.spark.read.format(self.warehouse.fmt).load(state["path"]) if state else None
+
+    def _new_rejects(self, replayed: DataFrame | None) -> DataFrame:
+        """Rejected rows in files that no replay has read; each file is read whole or not at all."""
+        rows = self._stored(self.rejects_table).select(
+            *FEED_COLUMNS, F.col("reason").alias("first_reason"), F.col("_metadata.file_path").alias("rejects_file"))
+        return rows if replayed is None else rows.join(
+            replayed.select("rejects_file").distinct(), "rejects_file", "left_anti")
+
+    def replay_rejects(self) -> DataFrame:
+        """Try all quarantined records again with the dimensions as they are now; returns :meth:`replayed`.
+
+        Records that match all dimensions become silver, the others get their
+        current reason.  Streamed rows and checkpoints stay as they are.  The
+        new state is written whole before it counts, so a run that fails changes
+        nothing, and another replay over the same dimensions changes nothing
+        either.  Work follows the number of rejected records, not of all.
+        """
+        before, dimensions = self.replayed(), silver_dimensions(self.warehouse)
+        tried = ["first_reason", "rejects_file"]
+        waiting = self._new_rejects(before).select(*FEED_COLUMNS, *tried)
+        if before is not None:
+            waiting = waiting.unionByName(before.filter("reason IS NOT NULL").select("record.*", *tried))
+        keys = _keys_of(waiting).select(
+            F.struct(*FEED_COLUMNS).alias("record"), *tried, "_victim_text", "_location_key", "_incident_key", "_area_key",
+            "Incident_ID", "population_facts_ID")
+        moved = enrich(keys, dimensions).select(
+            "record", *tried, F.lit(None).cast("string").alias("reason"), F.struct(*SILVER_COLUMNS).alias("silver"))
+        row_type = moved.schema["silver"].dataType
+        still = reject_records(waiting, dimensions).select(
+            F.struct(*FEED_COLUMNS).alias("record"), *tried, "reason", F.lit(None).cast(row_type).alias("silver"))
+        state = moved.unionByName(still)
+        if before is not None:
+            state = state.unionByName(before.filter("reason IS NULL"))
+        path = f"{self.home()}/replayed/{uuid.uuid4().hex[:8]}"
+        state.write.format(self.warehouse.fmt).save(path)
+        self._state.change({"replayed": {"path": path}})
+        return self.replayed()
 
     def gold_victim_counts(self) -> DataFrame:
         return gold_victim_counts(self.silver())
@@ -271,19 +353,22 @@ class HotPath:
         return self.silver()
 
     def full_refresh(self) -> DataFrame:
-        """Drop bronze and all that follows from it, with data, checkpoints and saved schema, then rerun.
+        """Start over from the landed files: bronze and all that follows from it, with checkpoints and saved schema.
 
-        Rejects and running counts start over too when they are next run.
-        Dimension tables are not touched.  Only paths that this process created
-        are removed (anything else raises ``PermissionError``); a pipeline
-        over folders made elsewhere is reset by its owner.
+        Rejects, replays and running counts start over too when they are next
+        run.  Dimension tables are not touched.  The switch to a new home comes
+        first and is one step, so a refresh that is cut off goes on with the next
+        run, in any session.  Old data is deleted if this run wrote it; what
+        earlier sessions wrote stays in the old home, where nothing reads it.
         """
+        old = [self._stage_path(table) for table in (self.bronze_table, self.silver_table, self.rejects_table)]
+        old += [self.checkpoint(stage) for stage in ("bronze", "silver", "rejects", "gold_counts")]
+        old += [self.gold_counts_path(), self.schema_location, f"{self.home()}/replayed"]
+        self._state.change({"home": {"path": f"{self.warehouse.location}/stages-{uuid.uuid4().hex[:8]}"},
+                            "replayed": None})
         for table in (self.bronze_table, self.silver_table, self.rejects_table):
-            if self.warehouse.has_table(table):
-                self.warehouse.drop_table(table)
-        stages = (self.checkpoint(stage) for stage in ("bronze", "silver", "rejects", "gold_counts"))
-        for path in (*stages, self.gold_counts_path(), self.schema_location):
-            if path_exists(self.spark, path):
+            self.warehouse.drop_table(table)
+        for path in old:
+            if is_own_path(path) and path_exists(self.spark, path):
                 delete_own_path(self.spark, path)
         return self.run()
-
