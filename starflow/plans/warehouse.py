@@ -245,7 +245,7 @@ class Warehouse:
         it with tables bucketed the same way need no shuffle.
         """
         version = uuid.uuid4().hex[:8]
-        path, staged = f"{self.table_path(name)}/{version}", f"{name}_{version}"
+        path, staged = f"{self.table_path(name)}-{version}", f"{name}_{version}"
         writer = df.write.format(self.fmt).mode("errorifexists").option("path", path)
         if bucket_by:
             writer = writer.bucketBy(self._buckets(buckets), bucket_by).sortBy(bucket_by)

@@ -81,6 +81,12 @@ def test_overwrite_replaces_and_drop_table_removes_files(spark, wh):
     assert wh.table("t").count() == 1
 
 
+def test_overwriting_a_snapshot_keeps_the_new_rows(spark, wh):
+    wh.snapshot_if_absent("people", spark.range(3), bucket_by="id")
+    wh.overwrite("people", wh.table("people").union(spark.range(9)), bucket_by="id")
+    assert wh.table("people").count() == 12
+
+
 def test_declared_table_takes_typed_rows_and_lists(spark, wh):
     wh.declare("typed", "id BIGINT, name STRING, n INT")
     wh.insert("typed", spark.createDataFrame([("x", 1, 5)], "name string, id long, n int"))
