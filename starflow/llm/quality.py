@@ -60,6 +60,8 @@ def normal_line(line: Column) -> Column:
 def shared_lines(documents: DataFrame, host: str = "source", max_documents: int = 20) -> DataFrame:
     """Per host and text (``page``, a hash), the characters on lines that have to go, and their hashes.
 
+    Lines without letters and digits (rules, brackets) belong to no text in particular and are left alone.
+
     Each occurrence of a line counts, as all of them go.  Copies of a text add
     the same characters each, so their sum is divided by the number of copies:
     how often the line is the first of its kind in a text.
@@ -69,7 +71,7 @@ def shared_lines(documents: DataFrame, host: str = "source", max_documents: int
             "first", F.when(F.get(lines, i - 1)["hash"] == line["hash"], 0).otherwise(1)))
 
     lines = let(F.sort_array(F.transform(
-        F.filter(F.split("text", "\n"), lambda line: line != ""),
+        F.filter(F.split("text", "\n"), lambda line: normal_line(line) != ""),
         lambda line: F.struct(F.xxhash64(normal_line(line)).alias("hash"), F.length(line).alias("chars")))), marked)
     each = stored(documents.where("text is not null")
                   .select(F.xxhash64(host, "text").alias("page"), F.col(host).alias("host"), F.explode(lines).alias("line"))

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from starflow.llm.chat_format import chat_digests, format_chats
-from starflow.llm.language_id import identify_languages, ngram_counts, train
+from starflow.llm.language_id import identify_languages, labelled_sample, ngram_counts, train
 from starflow.llm.personal_data import find_personal_data, find_spans, luhn, mod97, redact_text
 from starflow.llm.quality import judge_quality
 from starflow.llm.url_filter import UrlRule, judge_urls
@@ -74,6 +74,15 @@ def test_quality_measures_and_shared_lines(spark):
     assert judge_quality(frame.limit(0)).count() == 0
 
 
+def test_lines_without_letters_are_nobodys(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rules = ["---", "}", "|---|---|", "* * *", "", "===", "{"]
+    texts = ["\n".join(f"{letters[i % 26]}{letters[i // 26]}{letters[k]} stands alone here\n{rule}" for k, rule in enumerate(rules))
+             for i in range(40)]
+    rows = judge_quality(spark.createDataFrame([(i, t, None, "host") for i, t in enumerate(texts)], DOCS)).collect()
+    assert all(r.kept == (not r.base_failed) and r.shared_chars == 0 and r.clean_text == texts[r.doc_id] for r in rows)
+
+
 def test_shared_characters_are_those_of_one_text(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     licence = "free to share"
@@ -109,6 +118,12 @@ def test_languages_of_unseen_texts(spark):
         train([], [])
 
 
+def test_a_language_with_few_different_texts_is_sampled(spark):
+    rows = [(i, f"text {i}", "en", None) for i in range(3000)] + [(i, f"texte {i % 3}", "fr", None) for i in range(20000)]
+    texts, labels = labelled_sample(spark.createDataFrame(rows, DOCS))
+    assert (labels.count("fr"), labels.count("en")) == (3, 400) and len(set(texts)) == 403
+
+
 def _plain_spans(text: str) -> list[str]:
     found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m[0].split("."))]
