@@ -27,13 +27,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_place(documents: DataFrame) -> DataFrame:
-    """Rows read from files with ``place``, a unique number in the stored order: by file, then by row in the file."""
+def unused_name(documents: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if there is such a column already."""
+    taken = {column.lower() for column in documents.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_place(documents: DataFrame, name: str = "place") -> DataFrame:
+    """Rows read from files with ``name``, a unique number in the stored order: by file, then by row in the file."""
     rows = documents.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__at"))
     paths = sorted((r[0] for r in rows.select("__path").distinct().collect()), key=lambda path: (len(path), path))
     files = documents.sparkSession.createDataFrame(list(enumerate(paths)), "__file long, __path string")
     return rows.join(F.broadcast(files), "__path").select(
-        *documents.columns, (F.shiftleft("__file", 40) + F.col("__at")).alias("place"))
+        *documents.columns, (F.shiftleft("__file", 40) + F.col("__at")).alias(name))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

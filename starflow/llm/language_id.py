@@ -134,13 +134,14 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
 
 def labelled_sample(labelled: DataFrame, per_language: int = 400, max_chars: int = 20_000,
                     max_languages: int = 200) -> tuple[list[str], list[str]]:
-    """At most ``per_language`` texts of each language, picked by the hash of the text.
+    """At most ``per_language`` different texts of each language, picked by the hash of the text.
 
     Only whole texts of 1 to ``max_chars`` characters are taken, from the
-    ``max_languages`` most frequent labels, which bounds what the driver gets.
+    ``max_languages`` labels with most of them, which bounds what the driver gets.
     """
     usable = labelled.where(F.length("text").between(1, max_chars) & F.col("lang").isNotNull()).select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n"))
               .orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
     if not counts:
         return [], []
@@ -182,20 +183,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def identify_languages(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``language``, a struct (lang, score, rejected) from each whole text.
+def identify_languages(documents: DataFrame, into: str = "language") -> DataFrame:
+    """``documents`` with the column ``into``, a struct (lang, score, rejected) from each whole text.
 
     The model learns from rows with a lang whose id isn't held out.  Without
     any such row no language is known, and every text is ``und``, score 0 and
     rejected.  So are null texts and texts without a letter.  Repeated rows
-    are judged alike; null ids count as not held out.  A column named
-    ``language`` is replaced; an empty table gives an empty result.
+    are judged alike; null ids count as not held out.  A column
+    of that name is replaced; an empty table gives an empty result.
     """
     texts, labels = labelled_sample(documents.where(~held_out(F.col("doc_id"))))
     if not texts:
-        return documents.withColumn("language", F.struct(
+        return documents.withColumn(into, F.struct(
             F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")))
-    return documents.withColumn("language", predicted(F.col("text"), train(texts, labels), documents.sparkSession))
+    return documents.withColumn(into, predicted(F.col("text"), train(texts, labels), documents.sparkSession))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,9 +12,12 @@ from __future__ import annotations
 import base64
 import itertools
 import os
+import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +25,39 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .common import read_table, with_place
 
 END = 2  # the id that ends each document
+LONG_SPACE = 10_000  # white space characters in a row
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder:
-    """Token ids of texts under a byte-level vocabulary; control strings in a text are ordinary text."""
+    """Token ids of texts under a byte-level vocabulary, the same as the ``tokenizers`` library gives.
 
-    def __init__(self, ranks: bytes):
+    Most texts take a faster way.  Those that name a token outside the ranked
+    ones, such as ``<|endoftext|>``, or that hold a very long run of white space,
+    which the faster way can't split, go through that library itself.
+    """
+
+    def __init__(self, ranks: bytes, tokenizer: bytes):
         self._encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
             base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join([*added, rf"\s{{{LONG_SPACE}}}"]))
 
     def __call__(self, text: str) -> np.ndarray:
+        if self._special.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> Encoder:
-    return Encoder(ranks)
+def _encoder(ranks: bytes, tokenizer: bytes) -> Encoder:
+    return Encoder(ranks, tokenizer)
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -74,13 +89,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int, rounds: int = 50) -> list[list[int]]:
+def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Fewer bins, by exchanges that increase the sum of squared fills.
 
     The emptiest bin gives its pieces to fuller ones: a piece that fits moves;
     else it changes places with one or with two shorter pieces, when the other
     bin gets fuller by that.  Ends when the bins are as few as the sum of
-    lengths allows, or when ``rounds`` bins in turn couldn't be emptied.
+    lengths allows, or when no bin can be emptied.
     """
     size = lengths.tolist()
     bins = [list(b) for b in bins]
@@ -88,7 +103,7 @@ def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int, rounds: i
     fewest = -(-sum(size) // capacity)
     open_bins = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=fill.__getitem__)
     count, failed = len(bins), 0
-    while count > fewest and failed < rounds and failed < len(open_bins):
+    while count > fewest and failed < len(open_bins):
         low = open_bins[failed]
         changed = True
         while bins[low] and changed:
@@ -124,16 +139,27 @@ def _exchange(n: int, room: int, others: list[int], size: list[int]) -> list[int
     """The pieces (none, one or two) that a bin gives back for one of length ``n``, to get as full as it can."""
     if n <= room:
         return []
-    options = [([j], size[j]) for j in others if n - room <= size[j] < n]
-    options += [([j, k], size[j] + size[k]) for j, k in itertools.combinations(others[:40], 2)
-                if n - room <= size[j] + size[k] < n]
-    return min(options, key=lambda o: o[1])[0] if options else None
+    others = sorted(others, key=size.__getitem__)
+    least, best = n, None
+    at = bisect_left(others, n - room, key=size.__getitem__)
+    if at < len(others) and size[others[at]] < least:
+        least, best = size[others[at]], [others[at]]
+    low, high = 0, len(others) - 1
+    while low < high:  # the smallest sum of two that leaves enough room
+        both = size[others[low]] + size[others[high]]
+        if both < n - room:
+            low += 1
+        else:
+            if both < least:
+                least, best = both, [others[low], others[high]]
+            high -= 1
+    return best
 
 
-def _sequences(ranks, capacity: int, keep_ids: bool, group_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sequences(vocabulary, capacity: int, keep_ids: bool, group_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Packs the documents at hand in turn, a group whenever enough text has come."""
-        encode = _encoder(ranks.value)
+        encode = _encoder(*vocabulary.value)
         first = TaskContext.get().partitionId() << 32
         group, size = [], 0
         for batch in batches:
@@ -192,7 +218,8 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
 
     With ``keep_ids``, ``ids`` holds the token ids of the piece.  ``vocabulary``
     is a file of ranked byte-level tokens, by default byte_bpe_50k.tiktoken in
-    the folder that TOKENIZER_DIR names; only the driver reads it.
+    the folder that TOKENIZER_DIR names, with the same vocabulary as a .json file
+    of the ``tokenizers`` library beside it; only the driver reads them.
 
     A null or empty text is the end id alone.  Repeated rows are packed each,
     null ids too; other columns are ignored; an empty table gives an empty
@@ -202,15 +229,15 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
     ends at twice that much where documents are long.
     """
     spark = documents.sparkSession
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    ranks = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    files = spark.sparkContext.broadcast((ranks.read_bytes(), ranks.with_suffix(".json").read_bytes()))
     place = F.col(order_by) if order_by else F.monotonically_increasing_id()
     source = documents.select("doc_id", "text", place.alias("place"))
     n_groups = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes + 1
     kind = source.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return source.repartitionByRange(n_groups, "place").sortWithinPartitions("place").mapInArrow(
-        _sequences(ranks, capacity, keep_ids, group_bytes), f"{columns}, sequence_id long, offset long")
+        _sequences(files, capacity, keep_ids, group_bytes), f"{columns}, sequence_id long, offset long")
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

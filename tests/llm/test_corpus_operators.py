@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -157,12 +158,11 @@ def test_weights_hold_for_thousands_of_sources():
 def test_packing_is_whole_and_tight(spark):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rng = random.Random(2)
-    texts = ["", None, "a  b \n c", " x", "x ", "tab\tend\n", "<|endoftext|> é z", "\n\nA b", "very long " * 4000]
+    texts = ["", None, "a  b \n c", " x", "x ", "tab\tend\n", "<|endoftext|> é z", "\n\nA b", "very long " * 4000,
+             "a" + " " * 1_000_000, "\n" * 300_000 + "b"]
     texts += [" ".join(rng.choice(["the", "of", "Word.", "x,\ny"]) for _ in range(rng.randrange(1, 900))) for _ in range(150)]
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        encode = Encoder(file.read())
+    encode = Encoder(*(Path(folder, f"byte_bpe_50k.{kind}").read_bytes() for kind in ("tiktoken", "json")))
     ids = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert [encode(t or "").tolist() for t in texts] == ids
     frame = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
@@ -205,3 +205,25 @@ def test_an_exchange_empties_a_bin():
     better = improve([[0], [1, 2], [3]], lengths, 10)
     assert sorted(map(sorted, better)) == [[0, 1], [2, 3]]
     assert sorted(i for b in best_fit(lengths, 10) for i in b) == [0, 1, 2, 3]
+
+
+def test_an_exchange_for_two_pieces_is_found_among_many():
+    lengths = np.array([50, 51] + [1] * 60 + [20, 21, 99 - 50 - 41])  # 50 changes places with the pair that leaves just enough room
+    bins = [[0], [1, *range(62, 65)], list(range(2, 62))]
+    better = improve(bins, lengths, 100)
+    assert len(better) == -(-int(lengths.sum()) // 100) and sorted(i for b in better for i in b) == list(range(65))
+
+
+def test_stages_keep_further_columns_whatever_their_names(spark):
+    names = ["place", "position", "key", "language", "_place"]
+    words = "the of and to in that with was for on".split()
+    rows = [(i, " ".join(words[(i * k) % 10] + str(i // 2) * (k % 7 == 0) for k in range(1, 40)), "en", f"s{i % 3}", 9, *[f"{n}{i}" for n in names])
+            for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                  + ", ".join(f"{n} string" for n in names))
+    given = {r[0]: r[5:] for r in rows}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        frame = stored(stage(spark, frame, ""), "test-stage")
+        got = frame.collect()
+        assert got and all(tuple(r[n] for n in names) == given[r.doc_id] for r in got), name
+    assert {r.doc_id for r in corpus_pipeline.packed(spark, frame, "").collect()} == {r.doc_id for r in got}
