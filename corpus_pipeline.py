@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm.common import read_table, stored, with_place
+from starflow.llm.common import read_table, stored, unused_name, with_place
 from starflow.llm.language_id import identify_languages
 from starflow.llm.mixing import mix_sources
 from starflow.llm.packing import pack_documents
@@ -19,8 +19,9 @@ from starflow.llm.shingle_join import shingle_groups
 
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised; ``lang`` is filled in where it is missing."""
-    return identify_languages(documents).where("not language.rejected").withColumn(
-        "lang", F.coalesce("lang", "language.lang")).select(documents.columns)
+    found = unused_name(documents, "language")
+    return identify_languages(documents, found).where(f"not {found}.rejected").withColumn(
+        "lang", F.coalesce("lang", f"{found}.lang")).select(documents.columns)
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,11 +30,12 @@ def one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
     Rows are told apart by their places, as ids may repeat or be null; a row
     without an id stays only where no other of its group has one.
     """
-    rows = with_place(documents)
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    place = unused_name(documents, "place")
+    rows = with_place(documents, place)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(place).alias("place"))
     away = shingle_groups(rows.select(row.alias("doc_id"), "text")).where(
-        "doc_id.place <> component_id.place").select("doc_id.place")
-    return rows.join(away, "place", "left_anti").select(documents.columns)
+        "doc_id.place <> component_id.place").select(F.col("doc_id.place").alias(place))
+    return rows.join(away, place, "left_anti").select(documents.columns)
 
 
 def without_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,11 +50,12 @@ def mixed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFra
     Only ids and sources are scheduled; texts move once to join their places
     and once into order.  Repeated rows share a place.
     """
-    key = F.xxhash64("doc_id", "text")
-    places = mix_sources(documents.select("doc_id", "source", key.alias("key"))).groupBy("key").agg(
-        F.min("position").alias("position"))
-    return (documents.withColumn("key", key).join(places, "key").repartitionByRange("position")
-            .sortWithinPartitions("position").select(documents.columns))
+    key, position = unused_name(documents, "key"), unused_name(documents, "position")
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
+    places = mix_sources(keyed.select("doc_id", "source", F.col(key).alias("key"))).groupBy(F.col("key").alias(key)).agg(
+        F.min("position").alias(position))
+    return (keyed.join(places, key).repartitionByRange(position)
+            .sortWithinPartitions(position).select(documents.columns))
 
 
 def packed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,7 +63,8 @@ def packed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFr
 
     Sequences are numbered in the stored order of the documents, which is that of the source mix.
     """
-    return pack_documents(with_place(documents), keep_ids=True, order_by="place")
+    place = unused_name(documents, "place")
+    return pack_documents(with_place(documents, place), keep_ids=True, order_by=place)
 
 
 STAGES = [
