@@ -10,9 +10,9 @@ task.  Instead lines are cut into *blocks* of at most ``block_size`` line
 numbers of one file:
 
 1. count lines per (file, block), with the smallest and largest line number --
-   a small table, partially aggregated;
-2. prefix-sum those counts in one ordered pass over the block table (one row
-   per million lines, so it stays small);
+   a small table, partially aggregated and stored once;
+2. prefix-sum that table on two levels: over the blocks of each file, and over
+   the files' totals (one row per file);
 3. in a block without gaps in its line numbers (the usual case), a line's key
    is its block's first key plus its distance from the block's first line:
    arithmetic, done where the line is read;
@@ -20,7 +20,8 @@ numbers of one file:
    most ``block_size`` rows) instead.
 
 The line rows themselves are shuffled only in step 4, and only those of
-blocks with gaps.
+blocks with gaps.  The block table reaches the lines by broadcast, which its
+counted size has to allow.
 
 Rows read straight from landed files (which carry no line number) are ordered
 by file path, split start and read position within the split instead.
@@ -31,14 +32,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_root
+
 # Lines per block: large enough that the block table stays small (one row per
-# million lines, so adaptive execution can broadcast it), small enough that a
+# million lines), small enough that a
 # block with gaps is still a modest window task.
 DEFAULT_BLOCK_SIZE = 1 << 20
+MOST_BROADCAST = 1_000_000  # blocks, at about 100 bytes each; more are joined by a shuffle
 
 
 def assign_ordered_keys(rows: DataFrame, key: str, start: int, group_cols: list[str],
-                        order_col: str) -> DataFrame:
+                        order_col: str, repeatable: bool = True) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` in (``group_cols``, ``order_col``) order.
 
     Groups are ordered by ``group_cols`` and rows within a group by the integer
@@ -46,36 +50,46 @@ def assign_ordered_keys(rows: DataFrame, key: str, start: int, group_cols: list[
     (a block of line numbers, a file split).
 
     A per-group table (count, smallest and largest order value) is the only
-    thing aggregated; its prefix sums, one ordered pass over that small table
-    (one row per group), give each group's first key.  In a group
-    whose order values have no gaps, a row's key is then plain arithmetic, so
-    those rows are keyed where they are read, after a join with the small
-    group table (broadcast by adaptive execution when it is small).  Only rows
-    of groups with gaps are numbered by a window, one task per group; when
-    there are none, adaptive execution drops that branch before it reads
-    anything.
+    thing aggregated, once and right away if ``repeatable`` says that reading
+    the rows again gives the same groups; prefix sums over it give each group's
+    first key.  In a group whose order values have no gaps, a row's key is then
+    plain arithmetic, so those rows are keyed where they are read.  Only rows of
+    groups with gaps are numbered by a window, one task per group; without such
+    groups there is no such step.
     """
     stats = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"),
                                           F.min(order_col).alias("_first"),
                                           F.max(order_col).alias("_last"))
-    # One row per group: a single ordered pass over this small table.
-    before = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
-    groups = stats.select(
-        *group_cols, "_first",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-        ((F.col("_last") - F.col("_first") + 1) == F.col("_rows")).alias("_dense"))
+    dense = (F.col("_last") - F.col("_first") + 1) == F.col("_rows")
+    number, gaps = None, True
+    if repeatable:
+        path = f"{new_work_root(rows.sparkSession, 'key-blocks')}/blocks"
+        stats.write.parquet(path)
+        stats = rows.sparkSession.read.parquet(path)
+        number, gaps = stats.agg(F.count(F.lit(1)), F.count_if(~dense)).head()
+
+    first, *rest = group_cols
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    files = stats.groupBy(first).agg(F.sum("_rows").alias("_total")).select(
+        first, F.coalesce(F.sum("_total").over(earlier(Window.orderBy(first))), F.lit(0)).alias("_before"))
+    inside = F.coalesce(F.sum("_rows").over(earlier(Window.partitionBy(first).orderBy(*rest))), F.lit(0))
+    groups = stats.withColumn("_inside", inside).join(files, first).select(
+        *group_cols, "_first", (F.col("_inside") + F.col("_before")).alias("_offset"), dense.alias("_dense"))
+    if number is not None and number <= MOST_BROADCAST:
+        groups = F.broadcast(groups)
     base = F.lit(start - 1) + F.col("_offset")
 
-    dense_groups = groups.filter(F.col("_dense")).drop("_dense")
-    dense = rows.join(dense_groups, group_cols).select(
+    keyed = rows.join(groups.filter("_dense").drop("_dense"), group_cols).select(
         *rows.columns, (base + F.col(order_col) - F.col("_first") + 1).cast("long").alias(key))
+    if not gaps:
+        return keyed
 
     gapped_groups = groups.filter(~F.col("_dense")).select(*group_cols, "_offset")
     in_group = Window.partitionBy(*group_cols).orderBy(order_col)
     gapped = (rows.join(gapped_groups, group_cols)
               .withColumn("_pos", F.row_number().over(in_group))
               .select(*rows.columns, (base + F.col("_pos")).cast("long").alias(key)))
-    return dense.unionByName(gapped)
+    return keyed.unionByName(gapped)
 
 
 def assign_line_keys(lines: DataFrame, key: str, start: int = 30,
@@ -112,7 +126,8 @@ def assign_file_order_keys(scan: DataFrame, key: str, start: int = 30) -> DataFr
     numbered by many tasks.
     """
     positioned = with_file_position(scan)
-    keyed = assign_ordered_keys(positioned, key, start, ["_file", "_split"], "_read_pos")
+    # Another read may split the files otherwise, so positions and counts have to come from one.
+    keyed = assign_ordered_keys(positioned, key, start, ["_file", "_split"], "_read_pos", repeatable=False)
     return keyed.drop("_file", "_split", "_read_pos")
 
 
