@@ -30,6 +30,19 @@ def words_of(text: Column) -> Column:
         F.split(trimmed, f"{WHITE_SPACE}+"))
 
 
+def _shifted(name: str, by: int) -> Column:
+    """The array without its first elements.
+
+    Beside the whole array it is too short, and counts as null at the end; nulls change no minimum.
+    """
+    return F.slice(name, by + 1, F.size(name))
+
+
+def _joined_hashes(name: str, by: int) -> Column:
+    """Each element hashed with the one ``by`` places on; the last ``by`` results mean nothing."""
+    return F.zip_with(name, _shifted(name, by), lambda x, y: F.xxhash64(x, y))
+
+
 def _packets(texts: DataFrame) -> DataFrame:
     """Each stretch of windows that share a minimiser: the row, ``minimiser``, ``start`` and number of ``windows``.
 
@@ -40,22 +53,18 @@ def _packets(texts: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size("words") - WORDS, F.lit(BLOCK)),
         lambda at: F.slice("words", at + 1, BLOCK + WORDS - 1))).alias("block", "words"))
 
-    # Past the end of a block the shorter array counts as null, which changes no minimum.
-    shifted = lambda name, by: F.slice(name, by + 1, F.size(name))
-    rows = rows.withColumn("one", F.transform("words", lambda w: F.xxhash64(w)))
-    rows = rows.withColumn("two", F.zip_with("one", shifted("one", 1), lambda x, y: F.xxhash64(x, y)))
-    rows = rows.withColumn("four", F.zip_with("two", shifted("two", 2), lambda x, y: F.xxhash64(x, y)))
+    rows = rows.withColumn("two", _joined_hashes("words", 1)).withColumn("four", _joined_hashes("two", 2))
     rows = rows.withColumn("runs", F.slice("four", 1, F.size("words") - 3))
     least, covers = "runs", 1
     while covers < SPAN:
         wider = f"least{2 * covers}"
-        rows = rows.withColumn(wider, F.zip_with(least, shifted(least, covers), lambda x, y: F.least(x, y)))
+        rows = rows.withColumn(wider, F.zip_with(least, _shifted(least, covers), lambda x, y: F.least(x, y)))
         least, covers = wider, 2 * covers
     rows = rows.withColumn("least", F.slice(least, 1, F.size("words") - WORDS + 1))
 
     rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("least") - 1), lambda i: (
         i == 0) | (F.get("least", i) != F.get("least", i - 1))))
-    ends = F.concat(shifted("starts", 1), F.array(F.size("least")))
+    ends = F.concat(_shifted("starts", 1), F.array(F.size("least")))
     stretches = F.flatten(F.zip_with("starts", ends, lambda start, end: F.transform(
         F.sequence(start, end - 1, F.lit(SPAN)),
         lambda at: F.struct(at.alias("start"), F.least(F.lit(SPAN), end - at).alias("windows")))))
@@ -86,18 +95,18 @@ def _repeated(texts: DataFrame) -> DataFrame:
         "crowd", F.pmod(F.xxhash64("row", "start"), "crowds")).repartition("minimiser", "crowd")
 
     # All windows of equal strings are repeated; one of the strings is cut up for comparison with others.
-    alike = Window.partitionBy("minimiser", "crowd", "whole", "whole2").orderBy("row", "start")
-    strings = buckets.withColumn("whole", F.xxhash64("packed")).withColumn("whole2", F.xxhash64(F.lit(1), "packed"))
-    strings = strings.withColumn("copy", F.lag("start").over(alike).isNotNull()).withColumn(
-        "copied", F.col("copy") | F.lead("start").over(alike).isNotNull())
-    prints = let(F.transform(F.split("packed", " "), lambda w: F.xxhash64(w)), lambda ids: F.transform(
-        F.sequence(F.lit(0), F.col("windows") - 1), lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(ids, at + 1, WORDS)).alias("print"),
-            F.xxhash64(F.lit(1), F.slice(ids, at + 1, WORDS)).alias("print2"))))
-    none = F.array(F.struct(F.lit(0).alias("at"), F.col("whole").alias("print"), F.col("whole2").alias("print2")))
+    # (Sorting starts with the hash that differs most, which settles nearly all comparisons.)
+    alike = Window.partitionBy("whole", "minimiser", "crowd").orderBy("row", "start")
+    strings = buckets.withColumn("whole", F.xxhash64("packed")).withColumn("copy", F.lag("start").over(alike).isNotNull())
+    strings = strings.withColumn("copied", F.col("copy") | F.lead("start").over(alike).isNotNull()).withColumn(
+        "prints", F.when(F.col("copy"), F.array().cast("array<string>")).otherwise(F.split("packed", " ")))
+    for by in (1, 2, 4, 8, 16, WORDS - SPAN):  # hashes of 2, 4, 8, 16, 32 words, then of whole windows
+        strings = strings.withColumn("prints", _joined_hashes("prints", by))
+    prints = F.transform(F.slice("prints", F.lit(1), F.col("windows")),
+                         lambda print_, at: F.struct(at.alias("at"), print_.alias("print")))
     windows = strings.select(*ROW, "minimiser", "crowds", "crowd", "start", "windows", "copy", "copied", F.inline(
-        F.when(F.col("copy"), none).otherwise(prints)))
-    equal = Window.partitionBy("minimiser", "crowd", "print", "print2").orderBy("row", "start", "at")
+        F.when(F.col("copy"), F.array(F.struct(F.lit(0).alias("at"), F.col("whole").alias("print")))).otherwise(prints)))
+    equal = Window.partitionBy("print", "minimiser", "crowd").orderBy("row", "start", "at")
     seen = windows.withColumn("first", F.lag("at").over(equal).isNull() & ~F.col("copy")).withColumn(
         "again", F.col("copied") | F.lag("at").over(equal).isNotNull() | F.lead("at").over(equal).isNotNull())
     # One window of each kind speaks for its crowd when crowds are compared.
@@ -105,9 +114,9 @@ def _repeated(texts: DataFrame) -> DataFrame:
     found = stored(seen.where("again or crowds > 1").groupBy(*ROW, "start").agg(
         F.bit_or(F.when(F.col("copied"), mark("windows") - 1).when(F.col("again"), mark("at")).otherwise(F.lit(0))
                  ).alias("marks"),
-        F.collect_list(F.when(F.col("first") & (F.col("crowds") > 1), F.struct("minimiser", "print", "print2", "at"))
+        F.collect_list(F.when(F.col("first") & (F.col("crowds") > 1), F.struct("minimiser", "print", "at"))
                        ).alias("speakers")), "passage-windows")
-    across = Window.partitionBy("minimiser", "print", "print2")
+    across = Window.partitionBy("print", "minimiser")
     late = found.select(*ROW, "start", F.inline("speakers")).withColumn("n", F.count("*").over(across)).where(
         "n > 1").select(*ROW, "start", mark("at").alias("marks"))
     return found.where("marks <> 0").select(*ROW, "start", "marks").unionByName(late)
@@ -123,8 +132,8 @@ def remove_passages(documents: DataFrame) -> DataFrame:
     each other and lose all they share.  Other columns are ignored, and an
     empty table gives an empty result.
 
-    Windows are compared by 192 bits of hashes, so a false match is out of
-    reach at any corpus size.
+    Windows are the same if two 64-bit hashes are, the minimiser's and the whole
+    window's.  Even among 10^13 words no false match is to be expected.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"),
                              F.xxhash64(F.lit(1), "doc_id", "text").alias("check"))
