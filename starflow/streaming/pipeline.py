@@ -333,7 +333,7 @@ class HotPath:
         """Update the running per-person counts from silver rows not yet counted."""
         counts = (self.changes(self.silver_table).groupBy(*GOLD_PERSON_KEYS)
                   .agg(F.count("victim_ID").alias("victimID")))
-        return self._finish(running_counts_to_table(counts, self.gold_counts_path(),
+        return self._finish(running_counts_to_table(counts, GOLD_PERSON_KEYS, self.gold_counts_path(),
                                                     self.checkpoint("gold_counts"), self.processing_time))
 
     def current_gold_counts(self) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..session import delete_own_path, new_work_root
+from ..session import delete_own_path, list_names, new_work_root, path_exists
+
+COMPACT_EVERY = 20  # batches of running counts between two summaries
 
 
 def append_to_table(df: DataFrame, table: str, path: str, checkpoint: str, fmt: str = "parquet",
@@ -39,36 +41,51 @@ def drain(query: StreamingQuery) -> None:
 def preview_stream(spark: SparkSession, stream: DataFrame, n: int = 20) -> DataFrame:
     """Up to ``n`` rows of a stream, leaving no table, view or checkpoint behind.
 
-    The rows go through a memory sink under a throw-away checkpoint of this
-    job; both are removed before returning, so later queries on the same
-    source see all of it.
+    The stream stops itself as soon as it has enough rows.  How much it reads
+    until then depends on the size of its micro-batches, so give the source a
+    small limit (such as ``maxFilesPerTrigger``).  The checkpoint is a
+    throw-away one, so later queries on the same source see all of it.
     """
-    name = f"preview_{uuid.uuid4().hex[:12]}"
+    rows: list = []
+    enough = threading.Event()
     root = new_work_root(spark, "preview")
-    query = (stream.limit(n).writeStream.format("memory").queryName(name)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if len(rows) < n:
+            rows.extend(batch.limit(n - len(rows)).collect())
+        if len(rows) >= n:
+            enough.set()
+
+    query = (stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
     try:
-        drain(query)
-        rows = spark.table(name).limit(n).collect()
+        while query.isActive and not enough.wait(0.05):
+            pass
+        if enough.is_set():
+            query.stop()
+        else:
+            drain(query)
     finally:
-        spark.catalog.dropTempView(name)
         delete_own_path(spark, root)
     return spark.createDataFrame(rows, stream.schema)
 
 
-def running_counts_to_table(counts: DataFrame, path: str, checkpoint: str,
+def running_counts_to_table(counts: DataFrame, keys: list[str], path: str, checkpoint: str,
                             processing_time: str | None = None) -> StreamingQuery:
-    """Keep a streaming aggregation's current values in a table of changes.
+    """Keep a streaming aggregation's current values, one row per ``keys``, in a table of changes.
 
     The aggregation runs in update mode, so each micro-batch carries only the
-    groups it changed.  Each batch is written under ``batch_id=<n>`` with
-    overwrite, so a batch replayed after a failure replaces its own output and
-    nothing is counted twice.  :func:`current_counts` reads the latest value of
-    every group.
+    groups it changed.  Each batch is written under its batch id with overwrite,
+    so a batch replayed after a failure replaces its own output and nothing is
+    counted twice.  Every twentieth batch also writes a summary, the latest
+    values of all groups so far; :func:`current_counts` reads the newest summary
+    and the few batches after it, however long the stream has run.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            summary = _latest(batch.sparkSession, path, keys, before=batch_id)
+            summary.write.mode("overwrite").parquet(f"{path}/summaries/{batch_id:012d}")
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -77,9 +94,17 @@ def running_counts_to_table(counts: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+def _latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The latest row of each group with its batch_id, from the newest summary (older than ``before``) and later changes."""
+    summaries = [int(name) for name in list_names(spark, f"{path}/summaries")
+                 if (before is None or int(name) < before) and path_exists(spark, f"{path}/summaries/{name}/_SUCCESS")]
+    newest = max(summaries, default=-1)
+    rows = spark.read.parquet(f"{path}/changes").filter(F.col("batch_id") > newest)
+    if summaries:
+        rows = rows.unionByName(spark.read.parquet(f"{path}/summaries/{newest:012d}"))
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.col("batch_id")).alias("_latest")).select("_latest.*")
+
+
 def current_counts(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of each group from a table of changes (largest batch id wins)."""
-    changes = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return (changes.groupBy(*keys).agg(latest.alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]))
+    """The latest values of each group from a table of changes."""
+    return _latest(spark, path, keys).select(*keys, *values)

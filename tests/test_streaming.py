@@ -13,7 +13,7 @@ from starflow.session import new_work_root, path_exists
 from starflow.streaming import pipeline
 from starflow.streaming.landing import read_landing
 from starflow.streaming.schema import apply_hints, infer_json_schema, resolve_schema
-from starflow.streaming.sinks import preview_stream
+from starflow.streaming.sinks import current_counts, preview_stream, running_counts_to_table
 from starflow.tables import FEED_COLUMNS
 
 
@@ -130,6 +130,32 @@ def test_running_counts_survive_restart(spark, tmp_path):
     assert got == expected == [(30, 2), (31, 2)]
 
 
+def test_summaries_replace_old_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starflow.streaming.sinks.COMPACT_EVERY", 2)
+    source, path = str(tmp_path / "in"), new_work_root(spark, "counts")
+    for batch, rows in enumerate(["aab", "bc", "a", "ccc", "b"]):
+        spark.createDataFrame([(x,) for x in rows], "k string").coalesce(1).write.mode("append").parquet(source)
+        counts = spark.readStream.schema("k string").parquet(source).groupBy("k").count()
+        running_counts_to_table(counts, ["k"], path, f"{path}/_checkpoint").awaitTermination()
+        if batch == 3:  # what the summary of the fourth batch covers is no longer read
+            for old in range(3):
+                spark.createDataFrame([("wrong", 9)], "k string, count long").write.mode("overwrite").parquet(
+                    f"{path}/changes/batch_id={old}")
+    assert {r.k: r["count"] for r in current_counts(spark, path, ["k"], ["count"]).collect()} == {"a": 3, "b": 3, "c": 4}
+
+
+def test_preview_stops_before_it_has_read_everything(spark, tmp_path):
+    for i in range(8):
+        spark.range(3).coalesce(1).write.parquet(str(tmp_path / "all" / str(i)))
+        part = next((tmp_path / "all" / str(i)).glob("*.parquet"))
+        if i >= 4:
+            part.write_bytes(b"made unreadable for the test")
+        os.utime(part, (1_000_000 + i, 1_000_000 + i))
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "all" / "*"))
+    assert len(preview_stream(spark, stream, 5).collect()) == 5
+    assert preview_stream(spark, stream, 0).count() == 0
+
+
 def test_preview_leaves_nothing_behind(spark, tmp_path):
     hot = _hot_path(spark, tmp_path)
     _land(hot.landing_root, WAVE_ONE)
