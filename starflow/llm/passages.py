@@ -48,10 +48,12 @@ def _packets(texts: DataFrame) -> DataFrame:
 
     ``twice`` tells that the minimiser occurs again inside the stretch.
     """
-    words = texts.select(*ROW, words_of(F.col("text")).alias("words")).where(F.size("words") >= WORDS)
-    rows = words.select(*ROW, F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.size("words") - WORDS, F.lit(BLOCK)),
-        lambda at: F.slice("words", at + 1, BLOCK + WORDS - 1))).alias("block", "words"))
+    # Texts without a window leave no block; a filter on their words would split every text twice.
+    blocks = F.when(F.size("words") >= WORDS, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("words") - WORDS, F.lit(0)), F.lit(BLOCK)),
+        lambda at: F.slice("words", at + 1, BLOCK + WORDS - 1)))
+    rows = texts.select(*ROW, words_of(F.col("text")).alias("words")).select(
+        *ROW, F.posexplode(blocks).alias("block", "words"))
 
     rows = rows.withColumn("two", _joined_hashes("words", 1)).withColumn("four", _joined_hashes("two", 2))
     rows = rows.withColumn("runs", F.slice("four", 1, F.size("words") - 3))
