@@ -11,7 +11,9 @@ up for empty ones.
 Texts with equal sets are one node.  The sets under one signature are first
 compared with a few of them only, which settles groups of near copies without
 all their pairs.  Then every pair under a signature that isn't connected yet
-is compared, after exact bounds on size and difference.
+is compared.  Exact bounds on size and difference come first: a parity sketch of
+fixed size for all sets, then, for large ones, counts in as many buckets as the
+set needs, so that long texts are fetched only where they may be similar.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ EFFORT = 20  # what it costs, in signatures, to look for a set's empty segments
 HUBS = 4  # sets that each set is compared with before all pairs are looked at
 LEAST = 12  # signatures by which repeated pairs are told
 SKETCH = 16  # 64-bit words of the parity sketch
+LARGE = 512  # sets from this size on have bucket counts too
 FILTER_BITS = 1 << 24  # of the bitmap that keeps texts out of comparisons they aren't needed for
 
 _ONE = np.uint64(1)
@@ -101,6 +104,27 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return both > 0 and 100 * both >= 80 * (len(a) + len(b) - both)
 
 
+def bucket_counts(hashes: np.ndarray) -> bytes | None:
+    """How many of a large set's shingles fall into each bucket, a byte each; two to four on average.
+
+    None for small sets, and where a count exceeds a byte.
+    """
+    if len(hashes) < LARGE:
+        return None
+    buckets = 1 << (len(hashes).bit_length() - 2)
+    counts = np.bincount((hashes >> np.uint64(8)) & np.uint64(buckets - 1), minlength=buckets)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def may_be_similar(a: bytes | None, b: bytes | None) -> bool:
+    """False if bucket counts differ by more than those of similar sets can."""
+    if a is None or b is None:
+        return True
+    short, long = sorted((np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)), key=len)
+    folded = long.reshape(-1, len(short)).sum(axis=0)
+    return 9 * int(np.abs(short - folded).sum()) <= int(short.sum() + folded.sum())
+
+
 def _bands() -> list[int]:
     """The least set size of each band; sizes under 8 allow no or one difference, larger ones grow by a quarter."""
     lows = [1, 4, 8]
@@ -172,19 +196,20 @@ def _set_id(hashes: np.ndarray) -> int:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set id, size and parity sketch of each text."""
+    """Set id, size, bucket counts and parity sketch of each text."""
     for batch in batches:
-        ids, sizes, sketches = [], [], np.zeros((batch.num_rows, SKETCH), np.int64)
+        ids, sizes, counts, sketches = [], [], [], np.zeros((batch.num_rows, SKETCH), np.int64)
         for i, text in enumerate(batch["text"]):
             hashes = shingles(text.as_py())
             sizes.append(len(hashes))
             ids.append(_set_id(hashes) if len(hashes) else None)
+            counts.append(bucket_counts(hashes))
             odd = np.bincount((hashes >> np.uint64(20)) & np.uint64(64 * SKETCH - 1), minlength=64 * SKETCH) & 1
             sketches[i] = np.packbits(odd.astype(np.uint8)).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-             *(pa.array(np.ascontiguousarray(c)) for c in sketches.T)],
-            ["doc_id", "text_key", "set_id", "n_shingles", *(f"s{k}" for k in range(SKETCH))])
+             pa.array(counts, pa.binary()), *(pa.array(np.ascontiguousarray(c)) for c in sketches.T)],
+            ["doc_id", "text_key", "set_id", "n_shingles", "counts", *(f"s{k}" for k in range(SKETCH))])
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +228,11 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                              ["signature", "set_id"])
 
 
+@F.pandas_udf(BooleanType())
+def _close_counts(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([may_be_similar(x, y) for x, y in zip(a, b)], dtype=bool)
+
+
 @F.pandas_udf(BooleanType())
 def _similar_texts(a: pd.Series, b: pd.Series) -> pd.Series:
     known = lru_cache(maxsize=64)(shingles)  # pairs of one set often follow each other
@@ -239,6 +269,16 @@ def _needed_texts(documents: DataFrame, needed: DataFrame) -> DataFrame:
     return stored(needed.join(texts, "text_key").select("set_id", "text"), "compared-texts")
 
 
+def _close_pairs(pairs: DataFrame, each: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids that may be similar by their bucket counts, if they have any."""
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    counts = (each.where("counts is not null").select("set_id", "counts").join(used, "set_id", "left_semi")
+              .dropDuplicates(["set_id"]))
+    left, right = (counts.select(F.col("set_id").alias(c), F.col("counts").alias(f"counts_{c}")) for c in "ab")
+    return stored(pairs.join(right, "b", "left").join(left, "a", "left").where(_close_counts("counts_a", "counts_b"))
+                  .select("a", "b"), "close-pairs")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids that are similar, by their whole sets."""
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -267,7 +307,8 @@ def shingle_groups(documents: DataFrame) -> DataFrame:
     kind = source.schema["doc_id"].dataType.simpleString()
     sketch = [f"s{k}" for k in range(SKETCH)]
     each = stored(source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        _sets, f"doc_id {kind}, text_key long, set_id long, n_shingles long, " + ", ".join(f"{s} long" for s in sketch)),
+        _sets, f"doc_id {kind}, text_key long, set_id long, n_shingles long, counts binary, "
+        + ", ".join(f"{s} long" for s in sketch)),
         "shingle-sets")
     sets = stored(each.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"),
@@ -293,7 +334,7 @@ def shingle_groups(documents: DataFrame) -> DataFrame:
     pairs = (hubs.join(a, F.col("hub") == F.col("a.set_id")).join(b, hubs["set_id"] == F.col("b.set_id"))
              .where(_may_be_similar("a", "b"))
              .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct())
-    links = _verified(stored(pairs, "near-pairs"), source, sets)
+    links = _verified(_close_pairs(stored(pairs, "near-pairs"), each), source, sets)
 
     found = stored(connected_components(links), "near-groups")
     member = (shared.select("signature", "set_id").join(found, F.col("set_id") == F.col("node"), "left")
@@ -308,7 +349,7 @@ def shingle_groups(documents: DataFrame) -> DataFrame:
     more = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_id") < F.col("b.set_id"))
                    & (F.col("a.part") != F.col("b.part")) & _may_be_similar("a", "b") & ~written)
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    links = links.unionByName(_verified(stored(more, "near-pairs"), source, sets))
+    links = links.unionByName(_verified(_close_pairs(stored(more, "near-pairs"), each), source, sets))
 
     groups = connected_components(links)
     part = F.coalesce("component", "set_id")

@@ -17,7 +17,8 @@ from starflow.llm.common import connected_components, stored
 from starflow.llm.mixing import fair_pattern, mix_sources, schedule, tempered_units
 from starflow.llm.packing import END, Encoder, best_fit, cut, improve, pack_documents
 from starflow.llm.sharding import shard_by_bytes
-from starflow.llm.shingle_join import shingle_groups, shingles, signatures, similar
+from starflow.llm.shingle_join import (bucket_counts, may_be_similar, shingle_groups, shingles, signatures,
+                                       similar)
 from starflow.llm.vector_dedup import near_vectors
 
 DOCS = "doc_id long, text string, source string, shard string"
@@ -56,6 +57,24 @@ def test_shards_are_contiguous_and_even(spark):
     assert shard_by_bytes(frame.limit(0), F.lit(1)).count() == 0
 
 
+def test_bucket_counts_keep_similar_sets_and_part_others():
+    draw = np.random.default_rng(5)
+    parted = 0
+    for size in (512, 1000, 1023, 1024, 5000, 40_000):
+        whole = np.unique(draw.integers(0, 2**63, 2 * size).astype(np.uint64))
+        for shared in (0, 0.3, 0.6, 0.88, 0.9, 1):  # of each set; 0.889 makes sets of one size similar
+            common = int(size * shared)
+            a, b = np.sort(whole[:size]), np.sort(np.concatenate((whole[:common], whole[size:2 * size - common])))
+            close = may_be_similar(bucket_counts(a), bucket_counts(b))
+            assert close or not similar(a, b)
+            assert not close or shared > 0.3
+            parted += not close
+        longer = np.sort(whole[:size * 5 // 4])  # often with twice the buckets
+        assert similar(whole[:size], longer) and may_be_similar(bucket_counts(whole[:size]), bucket_counts(longer))
+    assert parted >= 12
+    assert bucket_counts(whole[:511]) is None and may_be_similar(None, bucket_counts(whole))
+
+
 def test_shingle_groups_match_brute_force(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(3000)]
