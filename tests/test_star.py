@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starflow.functions.cleaning import cast_bigint
-from starflow.operators.star import Dimension, enrich, first_failing, unmatched
+from starflow.operators.star import Dimension, enrich, failing, first_failing, unmatched
 
 
 def _fact(spark):
@@ -41,6 +41,21 @@ def test_unmatched_and_first_failing(spark):
     assert got == {1: None, 2: "person", 3: "person", 4: None, 5: "person", 6: "incident"}
 
 
+def test_failing_rows_are_searched_by_key_and_kept_as_often_as_they_occur(spark):
+    facts = _fact(spark).union(_fact(spark))
+    people = Dimension("person", _people(spark), "pid", cast_bigint("person"))
+    incident = Dimension("incident", spark.createDataFrame([(1,), (4,)], "iid long"), "iid", F.col("id"))
+    failed = failing(facts, [people, incident])
+    assert failed.columns == ["id", "person", "reason"]
+    assert sorted((r.id, r.person, r.reason) for r in failed.filter("id <> 3").collect()) == [
+        (2, "V-10", "person"), (2, "V-10", "person"), (5, "12", "person"), (5, "12", "person"),
+        (6, "10", "incident"), (6, "10", "incident")]
+    assert [tuple(r) for r in failed.filter("id = 3").collect()] == [(3, None, "person")] * 2
+    plan = failed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2 and plan.count("Join Inner") == 1
+    assert plan.index("Join Inner") < plan.index("Join LeftOuter")
+
+
 def test_rows_without_key_are_spread(spark):
     facts = spark.range(8000).selectExpr("id", "if(id % 4 = 0, id, null) as key")
     dim = Dimension("even", spark.range(0, 8000, 8).withColumnRenamed("id", "k"), "k", "key")
