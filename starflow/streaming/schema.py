@@ -48,9 +48,9 @@ def apply_hints(schema: StructType, hints: str | list[str] | None) -> StructType
 def infer_json_schema(spark: SparkSession, path: str, **options: str) -> StructType:
     """The schema Spark infers for the JSON records in all files below ``path``.
 
-    The files are read whole, in parallel, and each is split into its records
-    (elements of a JSON array, or JSON lines); Spark then infers the types
-    from those records across all tasks.  A multi-line JSON read infers with a
+    The files are read whole, in parallel.  JSON lines are split into records, and
+    so are arrays that hold other things than objects (which are left out); an
+    array of objects goes on as it is.  Spark then infers the types across all tasks.  A multi-line JSON read infers with a
     fixed handful of tasks, which becomes the slowest step of a landing with
     thousands of small files.  An empty or missing folder gives an empty
     schema instead of an error.
@@ -69,7 +69,10 @@ def infer_json_schema(spark: SparkSession, path: str, **options: str) -> StructT
                 yield from (line for line in text.splitlines() if line.strip())
                 continue
             items = parsed if isinstance(parsed, list) else [parsed]
-            yield from (json.dumps(item) for item in items if isinstance(item, dict))
+            if all(isinstance(item, dict) for item in items):
+                yield text
+            else:
+                yield from (json.dumps(item) for item in items if isinstance(item, dict))
 
     texts = rows.mapPartitions(records)
     reader = spark.read
