@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -143,6 +143,18 @@ class Warehouse:
         """Bucket count: as given, else the session's shuffle partition count."""
         return buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def _writer(self, df: DataFrame, path: str, bucket_by: str | None, buckets: int | None) -> DataFrameWriter:
+        """A writer of a new table at ``path``.
+
+        Rows are dealt out by bucket first, so each bucket becomes one file; else
+        every task would write a file for each bucket.
+        """
+        if not bucket_by:
+            return df.write.format(self.fmt).mode("errorifexists").option("path", path)
+        number = self._buckets(buckets)
+        return (df.repartition(number, bucket_by).write.format(self.fmt).mode("errorifexists").option("path", path)
+                .bucketBy(number, bucket_by).sortBy(bucket_by))
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -203,10 +215,7 @@ class Warehouse:
                 sql += f" COMMENT {_quote(comment)}"
             self.spark.sql(sql + f" LOCATION {_quote(path)}")
             return False
-        writer = source.write.format(self.fmt).mode("errorifexists").option("path", path)
-        if bucket_by:
-            writer = writer.bucketBy(self._buckets(buckets), bucket_by).sortBy(bucket_by)
-        writer.saveAsTable(self.qualified(name))
+        self._writer(source, path, bucket_by, buckets).saveAsTable(self.qualified(name))
         if comment:
             self.set_comment(name, comment)
         self._list(name, path, bucket_by, buckets, comment)
@@ -246,10 +255,7 @@ class Warehouse:
         """
         version = uuid.uuid4().hex[:8]
         path, staged = f"{self.table_path(name)}-{version}", f"{name}_{version}"
-        writer = df.write.format(self.fmt).mode("errorifexists").option("path", path)
-        if bucket_by:
-            writer = writer.bucketBy(self._buckets(buckets), bucket_by).sortBy(bucket_by)
-        writer.saveAsTable(self.qualified(staged))
+        self._writer(df, path, bucket_by, buckets).saveAsTable(self.qualified(staged))
         self.drop_table(name, listed=False)
         self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {self.qualified(name)}")
         self._list(name, path, bucket_by, buckets)

@@ -37,6 +37,14 @@ def test_snapshot_if_absent_keeps_first_rows_and_comment(spark, wh):
     assert sorted(r.id for r in wh.table("people").collect()) == [1, 2]
 
 
+def test_each_bucket_is_one_file(spark, wh):
+    rows = spark.range(0, 4000, 1, 6)
+    wh.overwrite("replaced", rows, bucket_by="id", buckets=4)
+    wh.snapshot_if_absent("copied", rows, bucket_by="id", buckets=4)
+    for name in ("replaced", "copied"):
+        assert len(wh.table(name).inputFiles()) == 4 and wh.table(name).count() == 4000
+
+
 def test_unfinished_snapshot_is_not_registered(spark, wh):
     path = f"{wh.location}/snap/half"
     spark.range(3).write.parquet(path)
