@@ -56,6 +56,21 @@ def test_failing_rows_are_searched_by_key_and_kept_as_often_as_they_occur(spark)
     assert plan.index("Join Inner") < plan.index("Join LeftOuter")
 
 
+def test_stored_failing_keys_leave_whole_rows_where_they_are(spark):
+    people = Dimension("person", _people(spark), "pid", cast_bigint("person"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        failed = failing(_fact(spark).union(_fact(spark)), [people], store_keys=True)
+        assert sorted((r.id, r.reason) for r in failed.collect()) == [(i, "person") for i in (2, 2, 3, 3, 5, 5)]
+        assert "Exchange hashpartitioning" not in failed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_rows_without_key_are_spread(spark):
     facts = spark.range(8000).selectExpr("id", "if(id % 4 = 0, id, null) as key")
     dim = Dimension("even", spark.range(0, 8000, 8).withColumnRenamed("id", "k"), "k", "key")

@@ -13,7 +13,7 @@ from starflow.session import new_work_root, path_exists
 from starflow.streaming import pipeline
 from starflow.streaming.landing import read_landing
 from starflow.streaming.schema import apply_hints, infer_json_schema, resolve_schema
-from starflow.streaming.sinks import current_counts, preview_stream, running_counts_to_table
+from starflow.streaming.sinks import append_batches, current_counts, drain, preview_stream, running_counts_to_table
 from starflow.tables import FEED_COLUMNS
 
 
@@ -144,6 +144,17 @@ def test_summaries_replace_old_changes(spark, tmp_path, monkeypatch):
     assert {r.k: r["count"] for r in current_counts(spark, path, ["k"], ["count"]).collect()} == {"a": 3, "b": 3, "c": 4}
 
 
+def test_a_repeated_batch_is_appended_once(spark, tmp_path):
+    source, path = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame([("a",), ("b",), ("b",)], "k string").coalesce(1).write.parquet(source)
+    twice_there = lambda batch: batch.join(batch.groupBy("k").count().filter("count > 1"), "k")
+    for checkpoint in ("one", "two"):  # the second one knows of no batch, as after a failure
+        stream = spark.readStream.schema("k string").parquet(source)
+        drain(append_batches(stream, twice_there, path, str(tmp_path / checkpoint)))
+    rows = spark.read.option("recursiveFileLookup", True).parquet(path).collect()
+    assert sorted(map(tuple, rows)) == [("b", 2), ("b", 2)]
+
+
 def test_preview_stops_before_it_has_read_everything(spark, tmp_path):
     for i in range(8):
         spark.range(3).coalesce(1).write.parquet(str(tmp_path / "all" / str(i)))
