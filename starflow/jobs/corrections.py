@@ -125,12 +125,26 @@ SHARED_FIELDS = {
 }
 
 
-def _field_values(rows: DataFrame, key: str, fields: list[str], *others: str) -> DataFrame:
+def _is_given(value: Column) -> Column:
+    return ~value.isin("", "unknown")
+
+
+def _field_values(rows: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """One row per field of each row that isn't missing: Incident_ID, field, value (trimmed, in lower case)."""
     each = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.lower(F.trim(f)).alias("value")) for f in fields]))
-    return (rows.select(F.col(key).alias("Incident_ID"), each.alias("_each"), *others)
-            .select("Incident_ID", "_each.*", *others)
-            .filter(F.col("Incident_ID").isNotNull() & ~F.col("value").isin("", "unknown")))
+    return (rows.select(F.col(key).alias("Incident_ID"), each.alias("_each")).select("Incident_ID", "_each.*")
+            .filter(F.col("Incident_ID").isNotNull() & _is_given(F.col("value"))))
+
+
+def _last_value(field: str) -> Column:
+    """landed_at and value of the report that gave the field last; null if none did."""
+    value = F.lower(F.trim(field))
+    return F.max(F.when(_is_given(value), F.struct("landed_at", value.alias("value"))))
+
+
+def _held_values(field: str) -> Column:
+    """The warehouse's values of one field, from the list of an incident's held values."""
+    return F.filter("_held", lambda held: held["field"] == field)["value"]
 
 
 def warehouse_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,14 +154,21 @@ def warehouse_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     "unknown") left out; of several landed at once, the greatest.
     """
     fields = [f for table in SHARED_FIELDS.values() for f in table]
-    latest = (_field_values(read_table(spark, tables_dir, "incident_feed"), "Incident_ID", fields, "landed_at")
-              .groupBy("Incident_ID", "field").agg(F.max(F.struct("landed_at", "value")).alias("_last")))
+    latest = (read_table(spark, tables_dir, "incident_feed").filter(F.col("Incident_ID").isNotNull())
+              .groupBy("Incident_ID").agg(*[_last_value(f).alias(f"_{f}") for f in fields]))
     sides = [(read_table(spark, tables_dir, "victim"), "victim_id", "victim"),
              (read_table(spark, tables_dir, "location"), "location_id", "location"),
              (facts.incident_facts(read_table(spark, tables_dir, "cause_lines")), "incident_ID", "incident_facts")]
     person, place, incident = [_field_values(df, key, SHARED_FIELDS[table]) for df, key, table in sides]
-    held = person.unionByName(place).unionByName(incident).withColumnRenamed("value", "warehouse_value")
-    return (latest.join(held, ["Incident_ID", "field"], "left")
+    held = (person.unionByName(place).unionByName(incident).groupBy("Incident_ID")
+            .agg(F.collect_list(F.struct("field", "value")).alias("_held")))
+    # Both sides are one row an incident until they have met, so that each is shuffled once and by incident alone.
+    each = F.explode(F.array(*[F.struct(
+        F.lit(f).alias("field"), F.col(f"_{f}").alias("_last"), _held_values(f).alias("_values")) for f in fields]))
+    return (latest.join(held, "Incident_ID", "left")
+            .select("Incident_ID", each.alias("_each")).select("Incident_ID", "_each.*")
+            .filter(F.col("_last").isNotNull())
+            .select("*", F.explode_outer("_values").alias("warehouse_value"))
             .filter(~F.col("warehouse_value").eqNullSafe(F.col("_last.value")))
             .select("Incident_ID", "field", "warehouse_value", F.col("_last.value").alias("reported_value"),
                     F.col("_last.landed_at").alias("reported_at")))
