@@ -16,17 +16,22 @@ from ..functions.lineage import source_path, with_lineage
 LANDED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _bound_listing_parallelism(spark: SparkSession) -> None:
-    """Let each micro-batch list its new files with a few tasks, not one task per file.
+def suit_small_files(spark: SparkSession) -> None:
+    """Let a few tasks list and read many small files; values that the session chose stay.
 
     A file stream hands every micro-batch its new files by name, and Spark
     checks them with a parallel listing job of up to 10,000 tasks: one task per
-    file for a landing of small files.  Unless the session already chose a
-    value, cap that job at the cluster's default parallelism.
+    file for a landing of small files.  That job is capped at the cluster's
+    default parallelism.  Opening a file counts as reading 4 MB, which gives a
+    task some thirty small files; at 256 KB it gets hundreds, and writes them as
+    one larger file.
     """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(key) == "10000":
-        spark.conf.set(key, str(max(8, spark.sparkContext.defaultParallelism)))
+    for key, default, value in (
+            ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000",
+             str(max(8, spark.sparkContext.defaultParallelism))),
+            ("spark.sql.files.openCostInBytes", "4194304b", "262144b")):
+        if spark.conf.get(key) == default:
+            spark.conf.set(key, value)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: StructType | str,
@@ -37,7 +42,7 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: StructType | str
     any age are taken, so a restarted stream also picks up files older than the
     newest one it has seen.
     """
-    _bound_listing_parallelism(spark)
+    suit_small_files(spark)
     reader = (spark.readStream.schema(schema)
               .option("multiLine", True)
               .option("recursiveFileLookup", True)

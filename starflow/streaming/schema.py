@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ..session import path_exists, read_text, write_text
+from .landing import suit_small_files
 
 SCHEMA_FILE = "_schema.json"
 
@@ -48,15 +49,42 @@ def apply_hints(schema: StructType, hints: str | list[str] | None) -> StructType
 def infer_json_schema(spark: SparkSession, path: str, **options: str) -> StructType:
     """The schema Spark infers for the JSON records in all files below ``path``.
 
-    The files are read whole, in parallel.  JSON lines are split into records, and
-    so are arrays that hold other things than objects (which are left out); an
-    array of objects goes on as it is.  Spark then infers the types across all tasks.  A multi-line JSON read infers with a
-    fixed handful of tasks, which becomes the slowest step of a landing with
-    thousands of small files.  An empty or missing folder gives an empty
-    schema instead of an error.
+    The files are read whole, in parallel, and Spark infers the types across all
+    tasks.  A multi-line JSON read infers with a fixed handful of tasks, which
+    becomes the slowest step of a landing with thousands of small files.  An
+    empty or missing folder gives an empty schema instead of an error.
     """
     if not path_exists(spark, path):
         return StructType([])
+    suit_small_files(spark)
+    return _schema_of_arrays(spark, path, options) or _schema_of_records(spark, path, options)
+
+
+def _schema_of_arrays(spark: SparkSession, path: str, options: dict[str, str]) -> StructType | None:
+    """The schema of a landing in which every file is an array of objects; None if one is not.
+
+    Any other text counts as a corrupt record here, and so does an array that
+    holds other things than objects.
+    """
+    text = F.col("content").cast("string")
+    is_array = text.startswith("[") | F.regexp_like(F.substring(text, 1, 1000), F.lit(r"^\s*\["))
+    has_more = text.contains("\n[") | text.contains("\r[")  # perhaps one array a line
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    texts = files.select(F.when(is_array & ~has_more, text).otherwise("not an array"))
+    reader = spark.read
+    for key, value in {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}.items():
+        reader = reader.option(key, value)
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    found = StructType.fromJson(json.loads(reader._jreader.json(strings).schema().json()))
+    return found if found.fields and "_corrupt_record" not in found.fieldNames() else None
+
+
+def _schema_of_records(spark: SparkSession, path: str, options: dict[str, str]) -> StructType:
+    """The schema of a landing of any JSON files.
+
+    JSON lines are split into records, and so are arrays that hold other things
+    than objects (which are left out); an array of objects goes on as it is.
+    """
     rows = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).rdd
 
     def records(partition):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from starflow.jobs import batch, warehouse
+from starflow.jobs import batch, corrections, warehouse
 from starflow.plans import build
+from starflow.streaming.landing import suit_small_files
 
 
 def _plan(df) -> str:
@@ -62,3 +63,15 @@ def test_silver_joins_shuffle_only_the_records(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 4
     assert plan.count("Bucketed: true") == 4
 
+
+def test_corrections_shuffle_one_row_an_incident(spark, sf001):
+    plan = _plan(corrections.warehouse_corrections(spark, sf001))
+    keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(Incident_ID" in line]
+    assert keys and not any("field" in key for key in keys)
+
+
+def test_small_landed_files_share_tasks(spark, tmp_path):
+    for i in range(400):
+        (tmp_path / f"{i}.json").write_text('[{"a": 1}]')
+    suit_small_files(spark)
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
