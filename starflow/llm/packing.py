@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+import json
 import os
 import re
 import zlib
@@ -45,13 +46,13 @@ class Encoder:
     def __init__(self, ranks: bytes, tokenizer: bytes):
         self._encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
             base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
-        self._tokenizer = Tokenizer.from_buffer(tokenizer)
-        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = lru_cache(maxsize=1)(lambda: Tokenizer.from_buffer(tokenizer))  # large, and few texts need it
+        added = [re.escape(token["content"]) for token in json.loads(tokenizer)["added_tokens"]]
         self._special = re.compile("|".join([*added, rf"\s{{{LONG_SPACE}}}"]))
 
     def __call__(self, text: str) -> np.ndarray:
         if self._special.search(text):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+            return np.array(self._whole().encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4")
 
 

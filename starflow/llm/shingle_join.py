@@ -63,12 +63,12 @@ def _letters() -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=None)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base, and of its inverse, modulo 2**64."""
     ups, downs = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
     ups[0] = downs[0] = 1
-    return np.multiply.accumulate(ups), np.multiply.accumulate(downs)
+    return np.multiply.accumulate(ups, out=ups), np.multiply.accumulate(downs, out=downs)
 
 
 def shingles(text: str | bytes | None) -> np.ndarray:
@@ -85,7 +85,7 @@ def shingles(text: str | bytes | None) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64)
-    ups, downs = _powers(1 << max(20, len(data).bit_length()))
+    ups, downs = _powers(1 << max(16, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_letters()[data] * ups[:len(data)], out=sums[1:])
     words = _mix((sums[ends] - sums[starts]) * downs[starts])

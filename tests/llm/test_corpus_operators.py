@@ -183,6 +183,8 @@ def test_packing_is_whole_and_tight(spark):
     texts += [" ".join(rng.choice(["the", "of", "Word.", "x,\ny"]) for _ in range(rng.randrange(1, 900))) for _ in range(150)]
     encode = Encoder(*(Path(folder, f"byte_bpe_50k.{kind}").read_bytes() for kind in ("tiktoken", "json")))
     ids = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    encode("plain words")
+    assert encode._whole.cache_info().currsize == 0  # loaded only for texts that need it
     assert [encode(t or "").tolist() for t in texts] == ids
     frame = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
     got = {(r.doc_id, r.piece): r for r in pack_documents(frame, keep_ids=True).collect()}
