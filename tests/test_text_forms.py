@@ -49,3 +49,15 @@ def test_source_path_is_cut_after_the_first_root(spark, tmp_path):
     (folder / "a.txt").write_text("x")
     found = spark.read.option("recursiveFileLookup", True).text(str(tmp_path)).select(source_path(str(tmp_path)))
     assert found.first()[0] == str(folder / "a.txt")[len(str(tmp_path)) + 1:]
+
+
+def test_source_path_of_a_plain_name_is_not_searched(spark, tmp_path):
+    root = tmp_path / "in"
+    (root / "b c").mkdir(parents=True)
+    for name in ("a.txt", "b c/d+e.txt"):
+        (root / name).write_text("x")
+    files = spark.read.option("recursiveFileLookup", True).text(str(root))
+    found = files.select(source_path(str(root)).alias("path"))
+    assert sorted(r[0] for r in found.collect()) == ["a.txt", "b c/d+e.txt"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartsWith(" in plan and f", file://{root}/)" in plan
