@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starflow.plans.warehouse import fresh_warehouse
-from starflow.session import new_work_root, path_exists
+from starflow.session import list_names, new_work_root, path_exists
 from starflow.streaming import pipeline
 from starflow.streaming.landing import read_landing
 from starflow.streaming.schema import apply_hints, infer_json_schema, resolve_schema
@@ -210,3 +210,15 @@ def test_landing_of_empty_arrays_infers_nothing(spark, tmp_path):
     folder.mkdir()
     (folder / "a.json").write_text("[]")
     assert infer_json_schema(spark, str(folder)).fields == []
+
+
+def test_names_of_taken_files_are_seldom_rewritten(spark, tmp_path):
+    for i in range(11):
+        (tmp_path / f"{i}.json").write_text('[{"a": 1}]')
+    root = new_work_root(spark, "taken-files")
+    for _ in range(2):  # a restart reads the names one micro-batch after the other
+        drain(append_batches(read_landing(spark, str(tmp_path), "a INT", 1), lambda batch: batch, f"{root}/rows",
+                             f"{root}/checkpoint"))
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{root}/rows").count() == 11
+    names = list_names(spark, f"{root}/checkpoint/sources/0")
+    assert "10" in names and not [name for name in names if name.endswith(".compact")]
