@@ -222,3 +222,15 @@ def test_names_of_taken_files_are_seldom_rewritten(spark, tmp_path):
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{root}/rows").count() == 11
     names = list_names(spark, f"{root}/checkpoint/sources/0")
     assert "10" in names and not [name for name in names if name.endswith(".compact")]
+
+
+def test_a_year_of_months_is_listed_by_tasks(spark, tmp_path):
+    for month in range(1, 13):
+        (tmp_path / f"{month:02}").mkdir()
+        (tmp_path / f"{month:02}" / "a.json").write_text('[{"a": 1}]')
+    spark.sparkContext.setJobGroup("listing", "listing a landing")
+    try:
+        read_landing(spark, str(tmp_path), "a INT")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
