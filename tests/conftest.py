@@ -51,5 +51,5 @@ def no_namespaces_left(request):
     yield
     if "spark" in request.fixturenames:
         session = request.getfixturevalue("spark")
-        for name in ("plan_test", "stream_test"):
+        for name in ("plan_test", "stream_test", "incidents_public"):
             session.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
